@@ -21,7 +21,7 @@ _DMY = r"^(\d{2})-(\d{2})-(\d{4})$"
 def _ymd(y: Column, m: Column, d: Column) -> Column:
     """A real calendar date from year, month and day text, else NULL."""
     text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def parse_date(c: Column | str) -> Column:
@@ -61,7 +61,7 @@ def whole_months_late(due: Column | str, paid: Column | str) -> Column:
     both_month_ends = (paid == F.last_day(paid)) & (due == F.last_day(due))
     short = (F.dayofmonth(paid) < F.dayofmonth(due)) & ~both_month_ends
     months = diff - F.when(short, 1).otherwise(0)
-    return F.greatest(months, F.lit(0)).cast("int")
+    return F.when(months < 0, F.lit(0)).otherwise(months).cast("int")
 
 
 def calendar_attributes(c: Column | str) -> list[Column]:

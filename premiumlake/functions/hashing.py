@@ -25,7 +25,7 @@ def _as_text(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, T.DateType):
         c = F.date_format(c, "yyyy-MM-dd")
     elif isinstance(dtype, T.DecimalType):
-        c = F.format_string("%.2f", c.cast("decimal(38,2)"))
+        c = c.cast("decimal(38,2)").cast("string")
     else:
         c = c.cast("string")
     return F.coalesce(c, F.lit(""))

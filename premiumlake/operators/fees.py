@@ -163,8 +163,8 @@ def worksheet_fee_check(worksheet: DataFrame, monthly_rate: str = MONTHLY_RATE)
     """Recompute each worked example with the whole-month rule and compare with the sheet."""
     ex = worksheet_examples(worksheet)
     premium = F.col("f5").try_cast(MONEY)
-    due = F.try_to_date(F.col("f9"), F.lit("MM/dd/yyyy"))
-    paid = F.try_to_date(F.col("f10"), F.lit("MM/dd/yyyy"))
+    due = F.try_to_date(F.col("f9"), "MM/dd/yyyy")
+    paid = F.try_to_date(F.col("f10"), "MM/dd/yyyy")
     months = whole_months_late(due, paid)
     fee = cents(premium * (F.lit(monthly_rate).cast(RATE) * months))
     given_fee = F.col("f14").try_cast(MONEY)

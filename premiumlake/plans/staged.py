@@ -58,7 +58,7 @@ def export_canonical_by_day(staged: DataFrame, target: str, date_format: str = "
         format_date("dob", date_format).alias("dob_text"),
         format_date("next_premium_dt", date_format).alias("next_premium_text"),
         format_date("actual_premium_paid_dt", date_format).alias("paid_text"),
-        F.format_string("%.2f", F.col("premium_amt")).alias("premium_text"),
+        F.col("premium_amt").cast("decimal(38,2)").cast("string").alias("premium_text"),
     )
     out_cols = [c for c in staged.columns if c not in ("dob", "next_premium_dt", "actual_premium_paid_dt", "premium_amt", "detected_day")]
     (
