@@ -376,3 +376,12 @@ def raw_extracts_to_canonical_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def standardize_issues(canonical: DataFrame) -> DataFrame:
     return flag_missing_keys(canonical, keep=canonical.columns)
+
+
+def raw_extracts_to_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw extract lines through to the five warehouse tables; returns each table's row count."""
+    from premiumlake.plans.warehouse import build_star_warehouse
+    from premiumlake.session import new_run_dir
+
+    canonical = raw_to_canonical(extract_lines(spark, data_dir))
+    return build_star_warehouse(spark, canonical, new_run_dir(spark, "raw-warehouse"), country_fixed=True)

@@ -206,3 +206,17 @@ def sampled_late_payment_audit_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def export_canonical_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_canonical_by_day(staged_payments(spark, data_dir), new_run_dir(spark, "export"))
+
+
+def customer_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from premiumlake.operators.identity import customer_identity_clusters
+
+    return customer_identity_clusters(staged_payments(spark, data_dir))
+
+
+def late_payment_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of every paid instalment from a model trained on the earlier batch days."""
+    from premiumlake.operators.risk import train_and_score
+
+    scores, _ = train_and_score(staged_payments(spark, data_dir))
+    return scores

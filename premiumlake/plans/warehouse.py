@@ -18,7 +18,7 @@ from premiumlake.operators.country import fix_country
 from premiumlake.operators.firsts import first_row_per_key
 from premiumlake.operators.keys import number_by_order
 from premiumlake.schema import ADDRESS_PARTS, DATE_COLUMNS
-from premiumlake.session import new_run_dir
+from premiumlake.session import new_run_dir, path_exists, work_root
 from premiumlake.sources.tables import staged_payments
 
 WAREHOUSE_TABLES = ["dim_date", "dim_address", "dim_customer", "dim_policy", "fact_policy_payments"]
@@ -57,7 +57,7 @@ def build_dim_address(staged: DataFrame) -> DataFrame:
     return numbered.select("address_id", *ADDRESS_PARTS)
 
 
-def _with_address_id(df: DataFrame, dim_address: DataFrame) -> DataFrame:
+def with_address_id(df: DataFrame, dim_address: DataFrame) -> DataFrame:
     keyed = df.select("*", *[F.coalesce(F.col(p), F.lit("")).alias(f"_a_{p}") for p in ADDRESS_PARTS])
     dim = dim_address.select("address_id", *[F.col(p).alias(f"_a_{p}") for p in ADDRESS_PARTS])
     return keyed.join(dim, [f"_a_{p}" for p in ADDRESS_PARTS], "left").drop(*[f"_a_{p}" for p in ADDRESS_PARTS])
@@ -69,7 +69,7 @@ def build_dim_customer(staged: DataFrame, dim_address: DataFrame) -> DataFrame:
         staged, ["customer_id"],
         ["customer_name", "customer_segment", "marital_status", "gender", "dob", *ADDRESS_PARTS],
     )
-    with_addr = _with_address_id(first, dim_address)
+    with_addr = with_address_id(first, dim_address)
     return with_addr.select(
         F.col("customer_id").alias("customer_key"),
         "customer_name", "customer_segment", "marital_status", "gender",
@@ -99,11 +99,7 @@ def build_fact(staged: DataFrame, dim_address: DataFrame) -> DataFrame:
         late_fee_estimate("premium_amt", delay).alias("late_fee_est"),
         *ADDRESS_PARTS,
     )
-    return _with_address_id(base, dim_address).drop(*ADDRESS_PARTS)
-
-
-def build_dim_customer_table(staged: DataFrame, dim_address: DataFrame) -> DataFrame:
-    return build_dim_customer(staged, dim_address).drop("arrival_seq")
+    return with_address_id(base, dim_address).drop(*ADDRESS_PARTS)
 
 
 class Warehouse:
@@ -186,17 +182,15 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def read_staged(spark: SparkSession, data_dir: str, fixed_dir: str | None = None) -> tuple[DataFrame, bool]:
     """The staged records, preferring a country-fixed copy when one was written."""
-    if fixed_dir:
-        try:
-            return spark.read.parquet(fixed_dir), True
-        except Exception:  # the fixed copy does not exist yet
-            pass
+    if fixed_dir and path_exists(spark, fixed_dir):
+        return spark.read.parquet(fixed_dir), True
     return staged_payments(spark, data_dir), False
 
 
 def build_star_warehouse(spark: SparkSession, staged: DataFrame, target: str,
                          country_fixed: bool = False, jdbc_url: str | None = None) -> DataFrame:
     """Build, check and write the five tables; return each table's row count."""
+    work_root(spark)
     wh = Warehouse(staged, country_fixed)
     # The staged input feeds five builders: materialise it once.
     wh.staged = wh.staged.checkpoint(eager=True)
