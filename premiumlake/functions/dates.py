@@ -18,25 +18,19 @@ _ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 _DMY = r"^(\d{2})-(\d{2})-(\d{4})$"
 
 
-def _ymd(y: Column, m: Column, d: Column) -> Column:
-    """A real calendar date from year, month and day text, else NULL."""
-    text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
-
-
 def parse_date(c: Column | str) -> Column:
-    """Parse date text in one of the accepted shapes; invalid text or dates give NULL."""
+    """Parse date text in one of the accepted shapes; invalid text or dates give NULL.
+
+    A shape check guards each strict parser, so a two-digit or five-digit year never parses.
+    """
     s = col_of(c)
-    mdy = _ymd(F.regexp_extract(s, _MDY, 3), F.regexp_extract(s, _MDY, 1), F.regexp_extract(s, _MDY, 2))
-    iso = _ymd(F.regexp_extract(s, _ISO, 1), F.regexp_extract(s, _ISO, 2), F.regexp_extract(s, _ISO, 3))
-    iso_time = F.to_date(F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")))
-    dmy = _ymd(F.regexp_extract(s, _DMY, 3), F.regexp_extract(s, _DMY, 2), F.regexp_extract(s, _DMY, 1))
-    return (
-        F.when(s.rlike(_MDY), mdy)
-        .when(s.rlike(_ISO), iso)
-        .when(s.rlike(_ISO_TIME), iso_time)
-        .when(s.rlike(_DMY), dmy)
+    parsed = (
+        F.when(s.rlike(_MDY), F.try_to_date(s, "M/d/yyyy"))
+        .when(s.rlike(_ISO), F.try_to_date(s, "yyyy-MM-dd"))
+        .when(s.rlike(_ISO_TIME), F.to_date(F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss"))))
+        .when(s.rlike(_DMY), F.try_to_date(s, "dd-MM-yyyy"))
     )
+    return F.when(F.year(parsed) >= 1, parsed)
 
 
 def date_id(c: Column | str) -> Column:

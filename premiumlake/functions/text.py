@@ -44,12 +44,18 @@ def title_case(c: Column | str) -> Column:
     Non-letters are kept, so "d'aRCY smith-jones" becomes "D'Arcy Smith-Jones" and "3rd"
     becomes "3Rd".  Letters are any script (``\\p{L}``).
     """
-    pieces = F.regexp_extract_all(col_of(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
+    value = col_of(c)
+    pieces = F.regexp_extract_all(value, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     fixed = F.transform(
         pieces,
         lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
     )
-    return F.when(col_of(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(fixed, ""))
+    # Text whose letter runs all start after a space or at the start is what initcap handles;
+    # only a letter right after another non-letter needs the per-run rule.
+    simple = ~value.rlike(r"[^\p{L} ]\p{L}") & ~value.rlike(r"\p{L}[^\p{L} ]+\p{L}")
+    return F.when(value.isNull(), F.lit(None).cast("string")).when(simple, F.initcap(value)).otherwise(
+        F.array_join(fixed, "")
+    )
 
 
 def normalize_header(c: Column | str) -> Column:

@@ -22,7 +22,8 @@ from premiumlake.schema import (
     FULL_NAME_HEADERS, LAST_NAME_HEADERS, MIDDLE_NAME_HEADERS, RAW_AMOUNT_HEADERS, RAW_DATE_HEADERS,
     RAW_GENDER_HEADERS, RAW_TITLE_CASE_HEADERS,
 )
-from premiumlake.sources.extracts import ParsedExtracts, parse_extracts, path_lineage, pick_first
+from premiumlake.sources.extracts import ParsedExtracts, parse_extracts, path_lineage, pick_first, position_widths
+from premiumlake.session import work_root
 from premiumlake.sources.tables import extract_lines
 
 TITLE_CASED = ["customer_name", "marital_status", "region", "country", "state_or_province", "city",
@@ -110,9 +111,11 @@ def usable_region(v: Column) -> Column:
 def line_regions(parsed: ParsedExtracts) -> DataFrame:
     """Each readable line's region: its own first usable Region field, else the folder's, title-cased."""
     lineage = path_lineage(parsed.files).select("source_file", F.col("region").alias("_folder_region"))
+    w = position_widths(parsed.headers, ["region"])
     return parsed.readable.join(lineage, "source_file").select(
         "source_file", "line_no",
-        title_case(F.coalesce(pick_first(F.col("values"), F.col("pos_region"), usable_region), F.col("_folder_region"))).alias("region"),
+        title_case(F.coalesce(pick_first(F.col("values"), F.col("pos_region"), usable_region, w["region"]),
+                              F.col("_folder_region"))).alias("region"),
     )
 
 
@@ -147,13 +150,14 @@ def compose_names(parsed: ParsedExtracts) -> DataFrame:
     """Customer names of lines whose file splits the name into parts."""
     split_files = F.exists("norm", lambda n: n.isin("customer_first_name", "customer_last_name"))
     v = F.col("values")
+    w = position_widths(parsed.headers, ["name_full", "name_first", "name_middle", "name_last"])
     return parsed.readable.where(split_files).select(
         "source_file", "line_no",
         composed_name(
-            pick_first(v, F.col("pos_name_full"), trim_and_nullify),
-            pick_first(v, F.col("pos_name_first"), trim_and_nullify),
-            pick_first(v, F.col("pos_name_middle"), trim_and_nullify),
-            pick_first(v, F.col("pos_name_last"), trim_and_nullify),
+            pick_first(v, F.col("pos_name_full"), trim_and_nullify, w["name_full"]),
+            pick_first(v, F.col("pos_name_first"), trim_and_nullify, w["name_first"]),
+            pick_first(v, F.col("pos_name_middle"), trim_and_nullify, w["name_middle"]),
+            pick_first(v, F.col("pos_name_last"), trim_and_nullify, w["name_last"]),
         ).alias("customer_name"),
     )
 
@@ -175,10 +179,11 @@ def file_quality_scorecard(parsed: ParsedExtracts) -> DataFrame:
         F.col("pos_dates"), lambda j: F.struct(trim_and_nullify(F.get(v, j - 1)).alias("t"))
     )
     bad = F.size(F.filter(date_check, lambda s: s["t"].isNotNull() & parse_date(s["t"]).isNull()))
+    w = position_widths(parsed.headers, ["customer_id", "policy_id"])
     per_line = parsed.readable.select(
         "source_file", "line",
-        pick_first(v, F.col("pos_customer_id"), trim_and_nullify).isNull().alias("_no_cust"),
-        pick_first(v, F.col("pos_policy_id"), trim_and_nullify).isNull().alias("_no_pol"),
+        pick_first(v, F.col("pos_customer_id"), trim_and_nullify, w["customer_id"]).isNull().alias("_no_cust"),
+        pick_first(v, F.col("pos_policy_id"), trim_and_nullify, w["policy_id"]).isNull().alias("_no_pol"),
         bad.alias("_bad"),
     )
     readable = per_line.groupBy("source_file", "line").agg(
@@ -210,16 +215,17 @@ def conform_records(parsed: ParsedExtracts, gender: bool = False) -> DataFrame:
     order.  Names are composed from parts when a file has no full name.
     """
     v = F.col("values")
+    width = position_widths(parsed.headers, [*CANONICAL_COLUMNS, "first_name", "middle_name", "last_name", "region"])
     picks = {}
     for c in CANONICAL_COLUMNS:
-        picks[c] = pick_first(v, F.col(f"pos_{c}"), trim_and_nullify)
+        picks[c] = pick_first(v, F.col(f"pos_{c}"), trim_and_nullify, width[c])
     picks["customer_name"] = composed_name(
         picks["customer_name"],
-        pick_first(v, F.col("pos_first_name"), trim_and_nullify),
-        pick_first(v, F.col("pos_middle_name"), trim_and_nullify),
-        pick_first(v, F.col("pos_last_name"), trim_and_nullify),
+        pick_first(v, F.col("pos_first_name"), trim_and_nullify, width["first_name"]),
+        pick_first(v, F.col("pos_middle_name"), trim_and_nullify, width["middle_name"]),
+        pick_first(v, F.col("pos_last_name"), trim_and_nullify, width["last_name"]),
     )
-    picks["region"] = pick_first(v, F.col("pos_region"), usable_region)
+    picks["region"] = pick_first(v, F.col("pos_region"), usable_region, width["region"])
     if gender:
         picks["gender"] = normalize_gender(picks["gender"])
     lineage = path_lineage(parsed.files).select(
@@ -280,7 +286,13 @@ def assign_arrival_seq(cleaned: DataFrame) -> DataFrame:
 
 
 def canonical_records(cleaned: DataFrame) -> DataFrame:
-    """The staged canonical record: arrival_seq, detected_day and the 26 typed columns."""
+    """The staged canonical record: arrival_seq, detected_day and the 26 typed columns.
+
+    The cleaned records are materialised once, so numbering (which samples and then ranks its
+    input) does not run the cleaning twice.
+    """
+    work_root(cleaned.sparkSession)
+    cleaned = cleaned.select("source_file", "line_no", "batch_date", "detected_day", *CANONICAL_COLUMNS).checkpoint(eager=True)
     numbered = assign_arrival_seq(cleaned)
     return numbered.select("arrival_seq", "detected_day", *CANONICAL_COLUMNS)
 

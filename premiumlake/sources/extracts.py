@@ -49,8 +49,24 @@ def unquote(field: Column) -> Column:
 
 
 def csv_values(line: Column | str) -> Column:
-    """The unquoted field values of one CSV line."""
-    return F.transform(split_csv_line(line), unquote)
+    """The unquoted field values of one CSV line (a plain split when the line has no quote)."""
+    line = col_of(line)
+    return F.when(~line.contains('"'), F.split(line, ",", -1)).otherwise(
+        F.transform(F.regexp_extract_all(line, F.lit(_FIELD), 1), unquote)
+    )
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread the lines over the cluster when the scan yields fewer partitions than cores.
+
+    A large table scans into many partitions and is left alone; a small file stored as one
+    row group would otherwise be parsed by a single task.
+    """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def path_lineage(files: DataFrame) -> DataFrame:
@@ -95,7 +111,7 @@ def parse_extracts(extract_lines: DataFrame, layouts: dict[str, list[str]] | Non
     ``layouts`` maps an output name to normalised header names; for each, the header's matching
     field positions are computed once per file (column ``pos_<name>``) and carried to its lines.
     """
-    raw = extract_lines.select("source_file", "line_no", "line")
+    raw = spread(extract_lines.select("source_file", "line_no", "line"))
     files = raw.select("source_file").distinct()
     header_text = F.regexp_replace(F.col("line"), "^" + BOM, "")
     headers = raw.where(F.col("line_no") == 1).select(
@@ -157,7 +173,23 @@ def field_positions(norm: Column, names: list[str]) -> Column:
     return F.flatten(F.array(*parts)) if len(parts) > 1 else parts[0]
 
 
-def pick_first(values: Column, positions: Column, clean) -> Column:
-    """The first non-NULL cleaned value among the fields at ``positions``."""
+def pick_first(values: Column, positions: Column, clean, width: int | None = None) -> Column:
+    """The first non-NULL cleaned value among the fields at ``positions``.
+
+    With ``width`` (the most positions any header has for this name) the choice is a plain
+    ``coalesce`` over that many slots, which runs in generated code; without it a
+    higher-order filter handles any number of positions.
+    """
+    if width is not None:
+        if width == 0:
+            return F.lit(None).cast("string")
+        slots = [clean(F.get(values, F.get(positions, i) - 1)) for i in range(width)]
+        return F.coalesce(*slots) if width > 1 else slots[0]
     cleaned = F.transform(positions, lambda j: clean(F.get(values, j - 1)))
     return F.get(F.filter(cleaned, lambda v: v.isNotNull()), 0)
+
+
+def position_widths(headers: DataFrame, names: list[str]) -> dict[str, int]:
+    """The largest number of matching positions per layout name over all headers (one small row)."""
+    row = headers.agg(*[F.max(F.size(f"pos_{n}")).alias(n) for n in names]).collect()[0]
+    return {n: int(row[n] or 0) for n in names}
