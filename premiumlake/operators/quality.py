@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,7 +103,3 @@ def namesake_customers(staged: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("customer_ids"), F.array_sort(F.collect_list("customer_id")).alias("ids"))
         .where(F.col("customer_ids") >= 2)
     )
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

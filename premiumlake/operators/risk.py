@@ -4,7 +4,7 @@ Features are known before the due date: product type, term, region and segment (
 the premium, and the customer's own late rate on earlier batch days.  That history is built
 per (customer, day) first, then accumulated over the customer's days, so a very active
 customer contributes one row per day to the window, not one per payment.  The model trains on
-the earlier days and is judged on the later ones (area under the ROC curve).
+the earlier days and is evaluated on the later ones (area under the ROC curve).
 """
 
 from __future__ import annotations
