@@ -179,11 +179,11 @@ def file_quality_scorecard(parsed: ParsedExtracts) -> DataFrame:
         F.col("pos_dates"), lambda j: F.struct(trim_and_nullify(F.get(v, j - 1)).alias("t"))
     )
     bad = F.size(F.filter(date_check, lambda s: s["t"].isNotNull() & parse_date(s["t"]).isNull()))
-    w = position_widths(parsed.headers, ["customer_id", "policy_id"])
+    w = position_widths(parsed.headers, ["score_customer_id", "score_policy_id"])
     per_line = parsed.readable.select(
         "source_file", "line",
-        pick_first(v, F.col("pos_customer_id"), trim_and_nullify, w["customer_id"]).isNull().alias("_no_cust"),
-        pick_first(v, F.col("pos_policy_id"), trim_and_nullify, w["policy_id"]).isNull().alias("_no_pol"),
+        pick_first(v, F.col("pos_score_customer_id"), trim_and_nullify, w["score_customer_id"]).isNull().alias("_no_cust"),
+        pick_first(v, F.col("pos_score_policy_id"), trim_and_nullify, w["score_policy_id"]).isNull().alias("_no_pol"),
         bad.alias("_bad"),
     )
     readable = per_line.groupBy("source_file", "line").agg(
@@ -301,6 +301,9 @@ def parse_for_cleaning(lines: DataFrame) -> ParsedExtracts:
     layout = canonical_layout()
     layout.update(name_layout())
     layout["dates"] = RAW_DATE_HEADERS
+    # Key fields the file scorecard checks: the key's own header and its one raw alias.
+    layout["score_customer_id"] = ["customer_id", "cust_id"]
+    layout["score_policy_id"] = ["policy_id", "policyid"]
     return parse_extracts(lines, layout)
 
 
