@@ -43,3 +43,15 @@ def test_compose_and_merge(spark):
     assert merged == {(2, "region"): None, (3, "region"): "central"}
     regions = {r.line_no: r.region for r in cleaning.line_regions(parsed).collect()}
     assert regions == {2: "Central", 3: "Central"}
+
+
+def test_file_quality_scorecard(spark):
+    parsed = cleaning.parse_for_cleaning(made_up_lines(spark))
+    got = {r.source_file.split("/")[-1]: tuple(r)[1:] for r in cleaning.file_quality_scorecard(parsed).collect()}
+    assert got == {
+        # data lines, rejected, missing customer id, missing policy id, bad dates, repeated lines
+        "Insurance_details_US_East_day1_2026_03_02.csv": (4, False, 0, 4, 0, 1),
+        "Insurance_details_US_Mountain West_DAY-04.csv": (2, False, 0, 2, 1, 0),
+        "Insurance_details_US_South_day_07_2026_03_08_late.csv": (2, True, None, None, None, None),
+        "no_day_here.csv": (0, False, 0, 0, 0, 0),
+    }
