@@ -170,15 +170,15 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .withColumn("last", F.max("node").over(group)).withColumn("first", F.min("node").over(group))
         .where(F.col("first") != F.col("last")).select("shingle", "node", "n", "at", "hub").distinct(), "shared")
 
-    members = shared.select("node").distinct().join(one_each, "node").select("node", "doc_id")
-    sets = stored(texts.join(members, "doc_id").select("node", "text").mapInArrow(_shingles, "node long, shingles binary"),
-                  "sets")
-
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         sketches = one_each.select("node", "n", "sketch")
         near = (pairs.join(sketches.toDF("a", "n1", "s1"), "a").join(sketches.toDF("b", "n2", "s2"), "b")
                 .mapInArrow(lambda batches: _suffix_filter(batches, percent), "a long, b long"))
         near = stored(near, f"{name}_candidates")
+        needed = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(one_each, "node")
+        needed = stored(needed.select("node", "doc_id"), f"{name}_nodes")
+        sets = stored(texts.join(needed, "doc_id").select("node", "text").mapInArrow(_shingles, "node long, shingles binary"),
+                      f"{name}_sets")
         return stored(near.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
                       .mapInArrow(lambda batches: _compare(batches, percent), "a long, b long"), f"{name}_links")
 
