@@ -66,16 +66,6 @@ def normalize_header(c: Column | str) -> Column:
     return F.lower(t)
 
 
-def normalize_header_text(name: str) -> str:
-    """The same normalisation for a header name already on the driver (used for parameters)."""
-    import re
-
-    name = name.lstrip(_BOM).strip()
-    name = re.sub(r"\s+", "_", name)
-    name = re.sub(r"[^\w]", "", name)
-    return name.lower()
-
-
 def normalize_gender(c: Column | str) -> Column:
     """'Male' for m/male and 'Female' for f/female in any case; anything else unchanged."""
     low = F.lower(col_of(c))
@@ -84,13 +74,3 @@ def normalize_gender(c: Column | str) -> Column:
         .when(low.isin("f", "female"), F.lit("Female"))
         .otherwise(col_of(c))
     )
-
-
-def first_usable(values: list[Column]) -> Column:
-    """The first value, trimmed, that is non-empty and not 'nan' or 'none' in any case."""
-    out = F.lit(None).cast("string")
-    for v in reversed(values):
-        t = trim_ws(v)
-        usable = t.isNotNull() & (t != "") & ~F.lower(t).isin("nan", "none")
-        out = F.when(usable, t).otherwise(out)
-    return out

@@ -12,22 +12,19 @@ from premiumlake.functions.text import is_blank
 KLL_K = 2000
 
 
-def approx_customers_by_region(staged: DataFrame, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct customers per region of each customer's first record.
+def approx_customers_by_region(staged: DataFrame) -> DataFrame:
+    """Distinct customers per region of each customer's first record.
 
-    The first-record rule already forces one row per customer, so the estimate is a
-    HyperLogLog sketch over those rows; regions whose estimate is small report the exact count.
+    Finding first records leaves one row per customer, so counting those rows is exact and
+    costs no more than a sketch of them.
     """
     per_customer = staged.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.min_by("region", "arrival_seq").alias("region")
     )
-    est = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 16)).cast("double")
-    exact = F.count(F.lit(1)).cast("double")
     return (
         per_customer.where(~is_blank(F.col("region")))
         .groupBy("region")
-        .agg(est.alias("_est"), exact.alias("_exact"))
-        .select("region", F.when(F.col("_est") < exact_below, F.col("_exact")).otherwise(F.col("_est")).alias("customers_estimate"))
+        .agg(F.count(F.lit(1)).cast("double").alias("customers_estimate"))
     )
 
 

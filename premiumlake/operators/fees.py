@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from premiumlake.functions.dates import days_between, whole_months_late
@@ -12,10 +12,6 @@ from premiumlake.schema import MONEY, RATE
 # Whole-month rule: 0.5% of the premium per whole calendar month late.
 MONTHLY_RATE = "0.005"
 
-# Rule tables up to this size are compiled into one CASE expression evaluated in generated
-# code with no join; larger tables are matched with a shuffle join.
-INLINE_RULE_LIMIT = 200
-
 
 def with_delay(staged: DataFrame) -> DataFrame:
     """Add days_delay: signed days from due date to paid date."""
@@ -32,11 +28,16 @@ def estimated_late_fees(staged: DataFrame) -> DataFrame:
     )
 
 
+def monthly_fee(premium: Column, months: Column, monthly_rate: str = MONTHLY_RATE) -> Column:
+    """The premium's share for whole months late, in cents."""
+    return cents(premium * (F.lit(monthly_rate).cast(RATE) * months).cast(RATE))
+
+
 def monthly_late_fees(staged: DataFrame, monthly_rate: str = MONTHLY_RATE) -> DataFrame:
     """arrival_seq, months_late, rate, late_fee and amount_due under the whole-month rule."""
     months = whole_months_late("next_premium_dt", "actual_premium_paid_dt")
     rate = (F.lit(monthly_rate).cast(RATE) * months).cast(RATE)
-    fee = cents(F.col("premium_amt") * rate)
+    fee = monthly_fee(F.col("premium_amt"), months, monthly_rate)
     return staged.select(
         "arrival_seq",
         months.alias("months_late"),
@@ -46,85 +47,50 @@ def monthly_late_fees(staged: DataFrame, monthly_rate: str = MONTHLY_RATE) -> Da
     )
 
 
-def _rule_condition(rule, region, late_days, months):
-    cond = late_days > 0
-    if rule["region"] is not None:
-        cond = cond & (region == F.lit(rule["region"]))
-    for col, lo, hi in ((late_days, "min_days", "max_days"), (months, "min_months", "max_months")):
-        if rule[lo] is not None:
-            cond = cond & (col >= F.lit(rule[lo]))
-        if rule[hi] is not None:
-            cond = cond & (col <= F.lit(rule[hi]))
-    return cond
-
-
-def _inline_rules(payments: DataFrame, rules: list) -> DataFrame:
-    region, late_days, months = F.col("region"), F.col("late_days"), F.col("months_late")
-    chosen = F.lit(None).cast("struct<rule_id:int,flat_fee:decimal(18,2),pct_fee:decimal(9,6)>")
-    # Walk the rules from the lowest precedence up, so the highest-precedence match wins.
-    for rule in reversed(rules):
-        hit = F.struct(
-            F.lit(rule["rule_id"]).cast("int").alias("rule_id"),
-            F.lit(rule["flat_fee"]).cast(MONEY).alias("flat_fee"),
-            F.lit(rule["pct_fee"]).cast(RATE).alias("pct_fee"),
-        )
-        chosen = F.when(_rule_condition(rule, region, late_days, months), hit).otherwise(chosen)
-    return payments.withColumn("_rule", chosen).select(
-        "*", "_rule.rule_id", "_rule.flat_fee", "_rule.pct_fee"
-    ).drop("_rule")
-
-
-def _joined_rules(payments: DataFrame, rules: DataFrame) -> DataFrame:
-    """Match through an equi-join on region, with region-free rules under one shared key."""
-    any_region = "\u0000any"
-    keyed_rules = rules.withColumn("_rkey", F.coalesce(F.col("region"), F.lit(any_region))).drop("region")
-    late = payments.where(F.col("late_days") > 0).select(
-        "arrival_seq", "late_days", "months_late",
-        F.explode(F.array(F.col("region"), F.lit(any_region))).alias("_rkey"),
-    ).where(F.col("_rkey").isNotNull())
-    cand = late.join(keyed_rules, "_rkey").where(
-        (F.col("min_days").isNull() | (F.col("late_days") >= F.col("min_days")))
-        & (F.col("max_days").isNull() | (F.col("late_days") <= F.col("max_days")))
-        & (F.col("min_months").isNull() | (F.col("months_late") >= F.col("min_months")))
-        & (F.col("max_months").isNull() | (F.col("months_late") <= F.col("max_months")))
-    )
-    best = cand.groupBy("arrival_seq").agg(
-        F.min_by(
-            F.struct(F.col("rule_id").cast("int").alias("rule_id"), F.col("flat_fee").cast(MONEY).alias("flat_fee"),
-                     F.col("pct_fee").cast(RATE).alias("pct_fee")),
-            F.struct("priority", "rule_id"),
-        ).alias("_rule")
-    ).select("arrival_seq", "_rule.rule_id", "_rule.flat_fee", "_rule.pct_fee")
-    return payments.join(best, "arrival_seq", "left")
-
+def winning_rules(cases: DataFrame, rules: DataFrame) -> DataFrame:
+    """region, late_days, months_late and the winning rule of each distinct late case.
 
-def assess_late_fees_by_rules(staged: DataFrame, rules: DataFrame,
-                              inline_limit: int = INLINE_RULE_LIMIT) -> DataFrame:
-    """Per record: late_days, months_late, the winning rule and late_fee_amount.
+    Rules without a region are matched under a key of their own, beside the case's region.
+    """
+    any_region = "\u0000any"
+    keyed = rules.withColumn("key", F.coalesce("region", F.lit(any_region))).drop("region")
+    slabs = ((F.col("min_days").isNull() | (F.col("late_days") >= F.col("min_days")))
+             & (F.col("max_days").isNull() | (F.col("late_days") <= F.col("max_days")))
+             & (F.col("min_months").isNull() | (F.col("months_late") >= F.col("min_months")))
+             & (F.col("max_months").isNull() | (F.col("months_late") <= F.col("max_months"))))
+    tried = cases.withColumn("key", F.explode(F.array_compact(F.array("region", F.lit(any_region))))).join(keyed, "key")
+    rule = F.struct(F.col("rule_id").cast("int").alias("rule_id"), F.col("flat_fee").cast(MONEY).alias("flat_fee"),
+                    F.col("pct_fee").cast(RATE).alias("pct_fee"))
+    best = tried.where(slabs).groupBy("region", "late_days", "months_late").agg(
+        F.min_by(rule, F.struct("priority", "rule_id")).alias("rule"))
+    return best.select("region", "late_days", "months_late", "rule.*")
+
+
+def with_rule_fees(staged: DataFrame, rules: DataFrame) -> DataFrame:
+    """``staged`` with late_days, months_late, the winning rule's columns and late_fee_amount.
 
     A rule matches a late payment (late_days > 0) when its region is NULL or equals the record's
     region and both lateness measures lie in its inclusive slabs; the lowest priority wins, then
     the lowest rule_id.  The fee is flat_fee + premium x pct_fee in cents, 0 when not late or
-    unmatched.  The rule table's size is checked: small tables become one expression.
+    unmatched.  Rules are matched once per distinct region and lateness, not once per payment.
     """
-    payments = staged.select(
-        "arrival_seq", "region", "premium_amt",
-        days_between("next_premium_dt", "actual_premium_paid_dt").cast("int").alias("late_days"),
-        whole_months_late("next_premium_dt", "actual_premium_paid_dt").alias("months_late"),
-    )
-    n_rules = rules.count()
-    if n_rules <= inline_limit:
-        ordered = [r.asDict() for r in rules.orderBy("priority", "rule_id").collect()]
-        matched = _inline_rules(payments, ordered)
-    else:
-        matched = _joined_rules(payments, rules)
+    payments = staged.withColumns({
+        "late_days": days_between("next_premium_dt", "actual_premium_paid_dt").cast("int"),
+        "months_late": whole_months_late("next_premium_dt", "actual_premium_paid_dt"),
+    })
+    cases = payments.where("late_days > 0").select("region", "late_days", "months_late").distinct()
+    won = winning_rules(cases, rules).toDF("_region", "_days", "_months", "rule_id", "flat_fee", "pct_fee")
+    matched = payments.join(won, F.col("region").eqNullSafe(F.col("_region")) & (F.col("late_days") == F.col("_days"))
+                            & F.col("months_late").eqNullSafe(F.col("_months")), "left").drop("_region", "_days", "_months")
     fee = F.when(F.col("rule_id").isNull(), F.lit(0).cast(MONEY)).otherwise(
-        cents(F.col("flat_fee") + F.col("premium_amt") * F.col("pct_fee"))
-    )
-    return matched.select(
-        "arrival_seq", "late_days", "months_late", "rule_id", "flat_fee", "pct_fee",
-        fee.alias("late_fee_amount"),
-    )
+        cents(F.col("flat_fee") + F.col("premium_amt") * F.col("pct_fee")))
+    return matched.withColumn("late_fee_amount", fee)
+
+
+def assess_late_fees_by_rules(staged: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per record: late_days, months_late, the winning rule and late_fee_amount."""
+    return with_rule_fees(staged, rules).select(
+        "arrival_seq", "late_days", "months_late", "rule_id", "flat_fee", "pct_fee", "late_fee_amount")
 
 
 def fee_rule_usage(assessed: DataFrame) -> DataFrame:

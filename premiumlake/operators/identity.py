@@ -1,10 +1,7 @@
 """Customer identity clusters: ids that share a normalised name and birth date, transitively.
 
-The links form a bipartite graph of customer ids and identities.  Connected components are
-found by minimum-label propagation: every id starts labelled with itself, each identity takes
-the smallest label of its ids, each id the smallest label of its identities, until nothing
-changes.  Each round is two aggregations combined map-side (a hot identity never lands whole
-in one task), and the labels are checkpointed every round so the plan does not grow.
+Every id links to the smallest id with the same identity, an aggregation that is combined
+map-side, and the links are grouped into connected components.
 """
 
 from __future__ import annotations
@@ -13,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from premiumlake.functions.text import trim_ws
+from premiumlake.operators.components import connected_components
 from premiumlake.session import work_root
 
 
@@ -21,29 +19,17 @@ def identity_key(name, dob):
     return F.concat_ws("\u0001", clean, F.date_format(dob, "yyyy-MM-dd"))
 
 
-def customer_identity_clusters(staged: DataFrame, max_rounds: int = 100) -> DataFrame:
+def customer_identity_clusters(staged: DataFrame) -> DataFrame:
     """customer_id, cluster_id (smallest id of its cluster) and cluster_size."""
     work_root(staged.sparkSession)
-    ids = staged.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    edges = (
-        staged.where(F.col("customer_id").isNotNull() & F.col("customer_name").isNotNull() & F.col("dob").isNotNull())
-        .select("customer_id", identity_key(F.col("customer_name"), F.col("dob")).alias("identity"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = ids.select("customer_id", F.col("customer_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_identity = edges.join(labels, "customer_id").groupBy("identity").agg(F.min("label").alias("label"))
-        per_id = edges.join(per_identity, "identity").groupBy("customer_id").agg(F.min("label").alias("_new"))
-        updated = labels.join(per_id, "customer_id", "left").select(
-            "customer_id", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"),
-            (F.col("_new") < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("cluster_id"), "cluster_size"
-    )
+    known = staged.where(F.col("customer_id").isNotNull())
+    named = (known.where(F.col("customer_name").isNotNull() & F.col("dob").isNotNull())
+             .select("customer_id", identity_key(F.col("customer_name"), F.col("dob")).alias("identity"))
+             .distinct().checkpoint(eager=True))
+    first = named.groupBy("identity").agg(F.min("customer_id").alias("first_id"))
+    links = named.join(first, "identity").where("customer_id <> first_id")
+    groups = connected_components(links, "customer_id", "first_id").withColumnRenamed("node", "customer_id")
+    labels = known.select("customer_id").distinct().join(groups, "customer_id", "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from premiumlake.functions.dates import days_between, parse_date
 from premiumlake.functions.hashing import row_hash
 from premiumlake.functions.money import parse_amount
-from premiumlake.functions.text import first_usable, normalize_gender, title_case, trim_and_nullify
+from premiumlake.functions.text import normalize_gender, title_case, trim_and_nullify
 from premiumlake.operators.country import fix_country
 from premiumlake.operators.keys import number_by_order
 from premiumlake.operators.quality import flag_missing_keys

@@ -55,7 +55,8 @@ def load_day_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = extract_lines(spark, data_dir)
     master = f"{new_run_dir(spark, 'master')}/raw_master"
     load_days(lines, day_labels(lines), master)
-    return spark.read.parquet(master).select(*INGEST_COLUMNS)
+    schema = ingest_long(parse_extracts(lines)).schema
+    return spark.read.schema(schema).parquet(master).select(*INGEST_COLUMNS)
 
 
 def _read_batches(spark: SparkSession, path: str, below: int) -> DataFrame | None:

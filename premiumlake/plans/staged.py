@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from premiumlake.functions.dates import days_between, format_date
 from premiumlake.functions.hashing import row_hash
+from premiumlake.functions.money import late_fee_estimate
 from premiumlake.functions.text import is_blank
 from premiumlake.operators import approx, collections, dedup, fees, history, quality
 from premiumlake.operators.country import fix_country
@@ -28,14 +29,11 @@ def row_hashes(staged: DataFrame) -> DataFrame:
 
 def late_fee_method_comparison(staged: DataFrame, rules: DataFrame) -> DataFrame:
     """Per own region of late payments: count and totals under the three fee definitions."""
-    est = fees.estimated_late_fees(staged)
-    monthly = fees.monthly_late_fees(staged).select("arrival_seq", "late_fee")
-    ruled = fees.assess_late_fees_by_rules(staged, rules).select("arrival_seq", "late_fee_amount")
-    late = staged.select("arrival_seq", "region").join(est, "arrival_seq").where(F.col("days_delay") > 0)
+    ruled = fees.with_rule_fees(staged, rules)
+    late = ruled.where((F.col("late_days") > 0) & ~is_blank(F.col("region")))
     return (
-        late.where(~is_blank(F.col("region")))
-        .join(monthly, "arrival_seq")
-        .join(ruled, "arrival_seq")
+        late.select("region", "late_fee_amount", late_fee_estimate("premium_amt", F.col("late_days")).alias("late_fee_est"),
+                    fees.monthly_fee(F.col("premium_amt"), F.col("months_late")).alias("late_fee"))
         .groupBy("region")
         .agg(
             F.count(F.lit(1)).alias("late_payments"),
@@ -83,7 +81,7 @@ def assess_late_fees_by_rules_job(spark: SparkSession, data_dir: str) -> DataFra
     only then recorded as current, so readers see the earlier version until it is complete.
     """
     staged = staged_payments(spark, data_dir)
-    assessed = fees.assess_late_fees_by_rules(staged, fee_rules(spark, data_dir))
+    assessed = fees.assess_late_fees_by_rules(staged, fee_rules(spark, data_dir)).checkpoint(eager=True)
     root = new_run_dir(spark, "fact-versions")
     v1 = write_tables({"v1": Warehouse(staged).fact()}, root)["v1"]
     fees_now = assessed.select("arrival_seq", "late_fee_amount")

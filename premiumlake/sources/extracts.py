@@ -22,8 +22,8 @@ from premiumlake.functions.text import col_of, normalize_header
 BOM = "﻿"
 
 # A field: either a double-quoted run (inner quotes doubled) or text up to the next comma.
-# Each match starts at the line start or at the comma before the field.
-_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*)'
+# Every match starts at the comma before the field, the first one at a comma put before the line.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 # Folder names of the form Insurance_details_US_<letters>_day carry the region.
 REGION_FOLDER_PATTERN = r"(?i)Insurance_details_US_([A-Za-z]+)_day"
@@ -33,14 +33,6 @@ DAY_PATTERN = r"(?i)day[ _-]?(\d+)"
 BATCH_DATE_PATTERN = r"(\d{4}[-_]\d{2}[-_]\d{2})"
 
 
-def split_csv_line(line: Column | str) -> Column:
-    """The raw field texts of one CSV line, quotes still on (array<string>)."""
-    line = col_of(line)
-    return F.when(~line.contains('"'), F.split(line, ",", -1)).otherwise(
-        F.regexp_extract_all(line, F.lit(_FIELD), 1)
-    )
-
-
 def unquote(field: Column) -> Column:
     """A field's value: outer quotes removed and doubled quotes undone."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
@@ -52,23 +44,10 @@ def csv_values(line: Column | str) -> Column:
     """The unquoted field values of one CSV line (a plain split when the line has no quote)."""
     line = col_of(line)
     return F.when(~line.contains('"'), F.split(line, ",", -1)).otherwise(
-        F.transform(F.regexp_extract_all(line, F.lit(_FIELD), 1), unquote)
+        F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), unquote)
     )
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread the lines over the cluster when the scan yields fewer partitions than cores.
-
-    A large table scans into many partitions and is left alone; a small file stored as one
-    row group would otherwise be parsed by a single task.
-    """
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def path_lineage(files: DataFrame) -> DataFrame:
     """Add region, detected_day and batch_date derived from ``source_file`` alone."""
     path = F.col("source_file")
@@ -111,7 +90,7 @@ def parse_extracts(extract_lines: DataFrame, layouts: dict[str, list[str]] | Non
     ``layouts`` maps an output name to normalised header names; for each, the header's matching
     field positions are computed once per file (column ``pos_<name>``) and carried to its lines.
     """
-    raw = spread(extract_lines.select("source_file", "line_no", "line"))
+    raw = extract_lines.select("source_file", "line_no", "line")
     files = raw.select("source_file").distinct()
     header_text = F.regexp_replace(F.col("line"), "^" + BOM, "")
     headers = raw.where(F.col("line_no") == 1).select(

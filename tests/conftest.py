@@ -17,7 +17,7 @@ from premiumlake.session import build_session
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR is not set")
     return root.rstrip("/")
 
 

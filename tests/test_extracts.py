@@ -85,3 +85,20 @@ def test_headers_and_summary(spark):
     assert s.total_rows == 6
     assert s.failed_files == ["data/raw/Insurance_details_US_South_day/Insurance_details_US_South_day_07_2026_03_08_late.csv"]
     assert "REGION " in s.columns and "source_file" in s.columns and s.columns == sorted(s.columns)
+
+
+def test_csv_fields_agree_with_the_csv_module(spark, root):
+    import csv
+
+    from pyspark.sql import functions as F
+
+    from premiumlake.sources.extracts import csv_values
+
+    # Made-up lines with empty first, middle and last fields beside quoted ones.
+    lines = [',"Smith, Anna",x', '"a ""b""",,', ',,"x,y"', '"",1,""', 'plain,,text', ',', '""', '"a,b"']
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    for line, values in df.select("line", csv_values("line")).collect():
+        assert values == next(csv.reader([line]))
+    stored = spark.read.parquet(f"{root}/sf0.01/extract_lines.parquet").where(F.col("line").contains('"'))
+    rows = stored.select("line", csv_values("line")).collect()
+    assert rows and all(values == next(csv.reader([line])) for line, values in rows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -128,3 +129,11 @@ def test_sample_size_bounds_and_repeatability(spark, root):
         k = got.get(region, 0)
         assert k >= 1
         assert abs(k - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 2, region
+
+
+def test_identity_clusters_follow_a_long_chain(spark):
+    # Made-up customers: each shares a name with the one before and another with the one after.
+    rows = [(f"c{i:03d}", f"Name {i + side}", dt.date(1990, 1, 1)) for i in range(130) for side in (0, 1)]
+    df = spark.createDataFrame(rows, "customer_id string, customer_name string, dob date")
+    got = customer_identity_clusters(df).collect()
+    assert len(got) == 130 and {(r.cluster_id, r.cluster_size) for r in got} == {("c000", 130)}
