@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from premiumlake.llm.slots import slots_of, texts_in_slots
 from premiumlake.llm.tables import free_name, stored
 from premiumlake.llm.words import Words, full_windows, mix, window_hashes, word_chunks
 from premiumlake.operators.components import connected_components
@@ -28,7 +29,6 @@ from premiumlake.sources.tables import read_table
 SHINGLE = 5
 PERCENT = 75
 COUNTERS = 1 << 16
-SLOTS = 8_388_593
 
 
 class Sets:
@@ -126,23 +126,6 @@ def _suffix_filter(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _slots(needed: DataFrame) -> np.ndarray:
-    """A bit table of fixed size with the bit of every needed document set."""
-    slot = F.pmod("doc_id", F.lit(SLOTS))
-    words = needed.select(F.floor(slot / 32).alias("word"), (slot % 32).cast("int").alias("bit"))
-    words = words.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
-    table = np.zeros(SLOTS // 32 + 1, dtype="<u4")
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return table
-
-
-def _in_slots(batches: Iterator[pa.RecordBatch], slots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Texts that may be needed, so that few others are shuffled to the join that decides."""
-    for batch in batches:
-        slot = np.mod(np.asarray(batch.column(0)), SLOTS)
-        yield batch.filter(pa.array((slots[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1))
-
-
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in word_chunks(batch.column(1)):
@@ -195,8 +178,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         near = stored(near, f"{name}_candidates")
         needed = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(one_each, "node")
         needed = stored(needed.select("node", "doc_id"), f"{name}_nodes")
-        slots = _slots(needed)
-        likely = texts.mapInArrow(lambda batches: _in_slots(batches, slots), "doc_id long, text string")
+        likely = texts_in_slots(texts, slots_of(needed))
         sets = stored(likely.join(needed, "doc_id").select("node", "text").mapInArrow(_shingles, "node long, shingles binary"),
                       f"{name}_sets")
         return stored(near.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
