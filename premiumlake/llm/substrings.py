@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from premiumlake.llm.slots import slots_of, texts_in_slots
 from premiumlake.llm.tables import stored
 from premiumlake.llm.words import Words, full_windows, mix, window_hashes, word_chunks
 from premiumlake.sources.tables import read_table
@@ -99,7 +100,7 @@ def _passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             order, first = _first_of_equals([one, two], doc, at)
             one, two, doc, at = one[order], two[order], doc[order], at[order]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(first, one.view(np.int64), _spread(doc * 31 + at))), pa.array(two.view(np.int64)),
+                [pa.array(np.where(first, one.view(np.int64), _spread(doc * 31 + at))), pa.array((two >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                  pa.array(doc), pa.array(at.astype(np.int32)), pa.array(~first)],
                 ["one", "two", "doc_id", "at", "later"])
 
@@ -147,13 +148,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     repeated = (blocks.withColumn("n", n).where(F.col("repeated") | (F.col("n") > 1))
                 .groupBy("doc_id").agg(F.collect_list("at").alias("blocks")))
     repeated = stored(repeated, "repeated_blocks")
-    passages = texts.join(repeated, "doc_id").select("doc_id", "text", "blocks").mapInArrow(
-        _passage_rows, "one long, two long, doc_id long, at int, later boolean")
+    passages = texts_in_slots(texts, slots_of(repeated)).join(repeated, "doc_id").select("doc_id", "text", "blocks").mapInArrow(
+        _passage_rows, "one long, two int, doc_id long, at int, later boolean")
     nth = F.row_number().over(Window.partitionBy("one", "two").orderBy("doc_id", "at"))
     later = (passages.withColumn("nth", nth).where(F.col("later") | (F.col("nth") > 1))
              .groupBy("doc_id").agg(F.collect_list("at").alias("passages")))
     later = stored(later, "later_passages")
-    return texts.join(later, "doc_id", "left").select("doc_id", "text", "passages").mapInArrow(
+    slots = slots_of(later)
+    whole = texts_in_slots(texts, slots, marked=False).withColumn("passages", F.lit(None).cast("array<int>"))
+    cut = texts_in_slots(texts, slots).join(later, "doc_id", "left").select("doc_id", "text", "passages")
+    return cut.union(whole).mapInArrow(
         _cut, "doc_id long, n_words long, factors array<struct<start:long,length:long>>, kept string")
 
 
