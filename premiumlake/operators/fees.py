@@ -11,6 +11,7 @@ from premiumlake.schema import MONEY, RATE
 
 # Whole-month rule: 0.5% of the premium per whole calendar month late.
 MONTHLY_RATE = "0.005"
+RULE_FEE_COLUMNS = ["late_days", "months_late", "rule_id", "flat_fee", "pct_fee", "late_fee_amount"]
 
 
 def with_delay(staged: DataFrame) -> DataFrame:
@@ -89,8 +90,7 @@ def with_rule_fees(staged: DataFrame, rules: DataFrame) -> DataFrame:
 
 def assess_late_fees_by_rules(staged: DataFrame, rules: DataFrame) -> DataFrame:
     """Per record: late_days, months_late, the winning rule and late_fee_amount."""
-    return with_rule_fees(staged, rules).select(
-        "arrival_seq", "late_days", "months_late", "rule_id", "flat_fee", "pct_fee", "late_fee_amount")
+    return with_rule_fees(staged, rules).select("arrival_seq", *RULE_FEE_COLUMNS)
 
 
 def fee_rule_usage(assessed: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Dense surrogate keys numbered by first appearance, without a single-partition sort.
 
 A global ``row_number()`` sends every row to one task.  Instead the rows are range-partitioned
-on the order column, numbered inside each partition, and shifted by the row counts of the
-partitions before them.  The offsets table has one row per partition, so broadcasting it is
+on the order column, sorted and numbered inside each partition, and shifted by the row counts of
+the partitions before them.  The offsets table has one row per partition, so broadcasting it is
 bounded by the partition count, not by the data.
 """
 
@@ -13,28 +13,25 @@ from pyspark.sql import functions as F
 
 from premiumlake.session import work_root
 
+# monotonically_increasing_id() holds the row's place in the lower 33 bits, its partition above.
+PLACE_BITS = 33
+
 
 def number_by_order(df: DataFrame, order_col: str, id_col: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1..N following ascending ``order_col`` (values must be unique and non-NULL)."""
     spark = df.sparkSession
     work_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(F.col(order_col)))
-    )
+    ranged = df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
     # Materialise once so the counts and the numbering see the same partitioning.
-    local = local.checkpoint(eager=True)
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+    placed = ranged.withColumn("_at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    placed = placed.withColumn("_part", F.shiftright("_at", PLACE_BITS))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
     return (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("bigint"))
-        .drop("_pid", "_rn", "_offset")
+        placed.join(F.broadcast(offsets), "_part")
+        .withColumn(id_col, F.col("_offset") + place + 1)
+        .drop("_at", "_part", "_offset")
     )
