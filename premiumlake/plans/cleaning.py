@@ -22,8 +22,9 @@ from premiumlake.schema import (
     FULL_NAME_HEADERS, LAST_NAME_HEADERS, MIDDLE_NAME_HEADERS, RAW_AMOUNT_HEADERS, RAW_DATE_HEADERS,
     RAW_GENDER_HEADERS, RAW_TITLE_CASE_HEADERS,
 )
-from premiumlake.sources.extracts import ParsedExtracts, parse_extracts, path_lineage, pick_first, position_widths
-from premiumlake.session import work_root
+from premiumlake.sources.extracts import ParsedExtracts, parse_extracts, pick_first, position_widths
+from premiumlake.plans.warehouse import build_star_warehouse, write_tables
+from premiumlake.session import new_run_dir, work_root
 from premiumlake.sources.tables import extract_lines
 
 TITLE_CASED = ["customer_name", "marital_status", "region", "country", "state_or_province", "city",
@@ -110,18 +111,17 @@ def usable_region(v: Column) -> Column:
 
 def line_regions(parsed: ParsedExtracts) -> DataFrame:
     """Each readable line's region: its own first usable Region field, else the folder's, title-cased."""
-    lineage = path_lineage(parsed.files).select("source_file", F.col("region").alias("_folder_region"))
-    w = position_widths(parsed.headers, ["region"])
-    return parsed.readable.join(lineage, "source_file").select(
+    w = position_widths(parsed.files, ["region"])
+    return parsed.readable.select(
         "source_file", "line_no",
         title_case(F.coalesce(pick_first(F.col("values"), F.col("pos_region"), usable_region, w["region"]),
-                              F.col("_folder_region"))).alias("region"),
+                              F.col("region"))).alias("region"),
     )
 
 
 def merge_duplicate_columns(parsed: ParsedExtracts) -> DataFrame:
     """Per line and repeated normalised header name: the first usable value among those fields."""
-    per_name = parsed.headers.select("source_file", F.posexplode("norm").alias("_pos", "column_name")).groupBy(
+    per_name = parsed.files.select("source_file", F.posexplode("norm").alias("_pos", "column_name")).groupBy(
         "source_file", "column_name"
     ).agg(F.array_sort(F.collect_list(F.col("_pos") + 1)).alias("_positions")).where(F.size("_positions") >= 2)
     lines = parsed.readable.select("source_file", "line_no", "values").join(per_name, "source_file")
@@ -150,7 +150,7 @@ def compose_names(parsed: ParsedExtracts) -> DataFrame:
     """Customer names of lines whose file splits the name into parts."""
     split_files = F.exists("norm", lambda n: n.isin("customer_first_name", "customer_last_name"))
     v = F.col("values")
-    w = position_widths(parsed.headers, ["name_full", "name_first", "name_middle", "name_last"])
+    w = position_widths(parsed.files, ["name_full", "name_first", "name_middle", "name_last"])
     return parsed.readable.where(split_files).select(
         "source_file", "line_no",
         composed_name(
@@ -179,7 +179,7 @@ def file_quality_scorecard(parsed: ParsedExtracts) -> DataFrame:
         F.col("pos_dates"), lambda j: F.struct(trim_and_nullify(F.get(v, j - 1)).alias("t"))
     )
     bad = F.size(F.filter(date_check, lambda s: s["t"].isNotNull() & parse_date(s["t"]).isNull()))
-    w = position_widths(parsed.headers, ["score_customer_id", "score_policy_id"])
+    w = position_widths(parsed.files, ["score_customer_id", "score_policy_id"])
     per_line = parsed.readable.select(
         "source_file", "line",
         pick_first(v, F.col("pos_score_customer_id"), trim_and_nullify, w["score_customer_id"]).isNull().alias("_no_cust"),
@@ -193,18 +193,10 @@ def file_quality_scorecard(parsed: ParsedExtracts) -> DataFrame:
         F.sum("_mc").alias("missing_customer_id"), F.sum("_mp").alias("missing_policy_id"),
         F.sum("_bd").cast("bigint").alias("bad_dates"), F.sum(F.col("_n") - 1).alias("repeated_lines"),
     )
-    lines_per_file = parsed.files.join(
-        parsed.lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("data_lines")), "source_file", "left"
-    ).select("source_file", F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"))
-    rejected = parsed.rejected.select("source_file", F.lit(True).alias("rejected"))
-    return (
-        lines_per_file.join(rejected, "source_file", "left")
-        .join(readable, "source_file", "left")
-        .select(
-            "source_file", "data_lines", F.coalesce("rejected", F.lit(False)).alias("rejected"),
-            *[F.when(F.col("rejected").isNull(), F.coalesce(F.col(c), F.lit(0)).cast("bigint")).alias(c)
-              for c in ["missing_customer_id", "missing_policy_id", "bad_dates", "repeated_lines"]],
-        )
+    return parsed.files.select("source_file", "data_lines", "rejected").join(readable, "source_file", "left").select(
+        "source_file", "data_lines", "rejected",
+        *[F.when(~F.col("rejected"), F.coalesce(F.col(c), F.lit(0)).cast("bigint")).alias(c)
+          for c in ["missing_customer_id", "missing_policy_id", "bad_dates", "repeated_lines"]],
     )
 
 
@@ -215,7 +207,7 @@ def conform_records(parsed: ParsedExtracts, gender: bool = False) -> DataFrame:
     order.  Names are composed from parts when a file has no full name.
     """
     v = F.col("values")
-    width = position_widths(parsed.headers, [*CANONICAL_COLUMNS, "first_name", "middle_name", "last_name", "region"])
+    width = position_widths(parsed.files,[*CANONICAL_COLUMNS, "first_name", "middle_name", "last_name", "region"])
     picks = {}
     for c in CANONICAL_COLUMNS:
         picks[c] = pick_first(v, F.col(f"pos_{c}"), trim_and_nullify, width[c])
@@ -228,13 +220,10 @@ def conform_records(parsed: ParsedExtracts, gender: bool = False) -> DataFrame:
     picks["region"] = pick_first(v, F.col("pos_region"), usable_region, width["region"])
     if gender:
         picks["gender"] = normalize_gender(picks["gender"])
-    lineage = path_lineage(parsed.files).select(
-        "source_file", F.col("region").alias("_folder_region"), "detected_day", "batch_date"
-    )
-    return parsed.readable.join(lineage, "source_file").select(
+    return parsed.readable.select(
         "source_file", "line_no", "batch_date",
         F.col("detected_day").try_cast("int").alias("detected_day"),
-        *[(F.coalesce(picks[c], F.col("_folder_region")) if c == "region" else picks[c]).alias(c)
+        *[(F.coalesce(picks[c], F.col("region")) if c == "region" else picks[c]).alias(c)
           for c in CANONICAL_COLUMNS],
     )
 
@@ -381,8 +370,15 @@ def cleaning_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_canonical_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical records of the cleaned extracts (country not yet fixed), issues alongside."""
-    return canonical_records(clean_extracts(_parsed(spark, data_dir)))
+    """Canonical records of the cleaned extracts (country not yet fixed).
+
+    They are written beside a table of issues, one row per record and missing business key.
+    """
+    canonical = canonical_records(clean_extracts(_parsed(spark, data_dir)))
+    target = new_run_dir(spark, "standardized")
+    records = write_tables({"records": canonical}, target)["records"]
+    write_tables({"issues": standardize_issues(records)}, target)
+    return records
 
 
 def raw_extracts_to_canonical_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,8 +391,5 @@ def standardize_issues(canonical: DataFrame) -> DataFrame:
 
 def raw_extracts_to_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw extract lines through to the five warehouse tables; returns each table's row count."""
-    from premiumlake.plans.warehouse import build_star_warehouse
-    from premiumlake.session import new_run_dir
-
     canonical = raw_to_canonical(extract_lines(spark, data_dir))
     return build_star_warehouse(spark, canonical, new_run_dir(spark, "raw-warehouse"), country_fixed=True)

@@ -25,23 +25,30 @@ from premiumlake.sources.extracts import ingest_long, parse_extracts, path_linea
 from premiumlake.sources.tables import extract_lines, staged_payments
 
 
+MASTER_SCHEMA = ("source_file string, line_no int, column_name string, value string, region string, "
+                 "detected_day string, batch_date string")
+
+
 def load_days(lines: DataFrame, days: list[str], master: str) -> None:
     """Replace the master's partitions of ``days`` with the ingest of those days' files.
 
     Dynamic partition overwrite commits the listed days atomically and leaves other days alone.
+    Each of ``days`` also gets a row without a file, so a day that has no readable row any more
+    is overwritten too; ``read_master`` leaves those rows out.
     """
     lineage = path_lineage(lines.select("source_file").distinct()).where(F.col("detected_day").isin(days))
     day_lines = lines.join(lineage.select("source_file"), "source_file", "left_semi")
     rows = ingest_long(parse_extracts(day_lines))
+    marks = lines.sparkSession.createDataFrame([(day,) for day in days], "detected_day string")
     (
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows.unionByName(marks, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("detected_day").parquet(master)
     )
 
 
-def load_day(lines: DataFrame, day: str, master: str) -> None:
-    """Replace the master's partition of one day."""
-    load_days(lines, [day], master)
+def read_master(spark: SparkSession, master: str) -> DataFrame:
+    """All ingested rows of the master table."""
+    return spark.read.schema(MASTER_SCHEMA).parquet(master).where(F.col("source_file").isNotNull()).select(*INGEST_COLUMNS)
 
 
 def day_labels(lines: DataFrame) -> list[str]:
@@ -55,8 +62,7 @@ def load_day_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = extract_lines(spark, data_dir)
     master = f"{new_run_dir(spark, 'master')}/raw_master"
     load_days(lines, day_labels(lines), master)
-    schema = ingest_long(parse_extracts(lines)).schema
-    return spark.read.schema(schema).parquet(master).select(*INGEST_COLUMNS)
+    return read_master(spark, master)
 
 
 def _read_batches(spark: SparkSession, path: str, below: int) -> DataFrame | None:

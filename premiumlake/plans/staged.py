@@ -11,7 +11,7 @@ from premiumlake.functions.money import late_fee_estimate
 from premiumlake.functions.text import is_blank
 from premiumlake.operators import approx, collections, dedup, fees, history, quality
 from premiumlake.operators.country import fix_country
-from premiumlake.plans.ingest import write_json
+from premiumlake.plans.releases import publish_release, read_release
 from premiumlake.plans.warehouse import Warehouse, write_tables
 from premiumlake.session import new_run_dir
 from premiumlake.sources.tables import fee_rules, fee_worksheet, staged_payments
@@ -44,6 +44,36 @@ def late_fee_method_comparison(staged: DataFrame, rules: DataFrame) -> DataFrame
     )
 
 
+def late_fee_method_comparison_by_customer_region(staged: DataFrame, rules: DataFrame) -> DataFrame:
+    """The same comparison per region of each customer's first record.
+
+    Fees are summed per customer in the pass that picks the first region.
+    """
+    ruled = fees.with_rule_fees(staged.where(F.col("customer_id").isNotNull()), rules)
+    late = F.col("late_days") > 0
+    per_customer = ruled.groupBy("customer_id").agg(
+        F.min_by("region", "arrival_seq").alias("region"), F.count_if(late).alias("n"),
+        F.sum(F.when(late, late_fee_estimate("premium_amt", F.col("late_days")))).alias("estimate"),
+        F.sum(F.when(late, fees.monthly_fee(F.col("premium_amt"), F.col("months_late")))).alias("monthly"),
+        F.sum(F.when(late, F.col("late_fee_amount"))).alias("ruled"))
+    return per_customer.where(~is_blank(F.col("region")) & (F.col("n") > 0)).groupBy("region").agg(
+        F.sum("n").alias("late_payments"),
+        F.sum("estimate").cast("decimal(28,6)").alias("fee_estimate_total"),
+        F.sum("monthly").cast("decimal(28,2)").alias("fee_monthly_total"),
+        F.sum("ruled").cast("decimal(28,2)").alias("fee_rules_total"))
+
+
+def publish_rule_fees(staged: DataFrame, rules: DataFrame) -> str:
+    """Publish a fact table that carries the rule-based fees; returns the releases' root folder.
+
+    Readers keep the earlier release until this one is complete.
+    """
+    root = new_run_dir(staged.sparkSession, "fact-releases")
+    fact = Warehouse(fees.with_rule_fees(staged, rules)).fact(fees.RULE_FEE_COLUMNS)
+    publish_release({"fact_policy_payments": fact}, root, "with-rule-fees")
+    return root
+
+
 def export_canonical_by_day(staged: DataFrame, target: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Write the staged records as CSV text, one output per batch day (NULL as 'unknown').
 
@@ -75,20 +105,10 @@ def monthly_late_fees_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assess_late_fees_by_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assess rule-based fees and publish a new fact version carrying late_fee_amount.
-
-    The current fact table is written first; the new version is written to its own folder and
-    only then recorded as current, so readers see the earlier version until it is complete.
-    """
-    staged = staged_payments(spark, data_dir)
-    assessed = fees.assess_late_fees_by_rules(staged, fee_rules(spark, data_dir)).checkpoint(eager=True)
-    root = new_run_dir(spark, "fact-versions")
-    v1 = write_tables({"v1": Warehouse(staged).fact()}, root)["v1"]
-    fees_now = assessed.select("arrival_seq", "late_fee_amount")
-    v2 = v1.join(fees_now, "arrival_seq", "left")
-    write_tables({"v2": v2}, root)
-    write_json(spark, {"current": "v2"}, f"{root}/_current")
-    return assessed
+    """Assess rule-based fees, publish them with the fact table and return them from there."""
+    root = publish_rule_fees(staged_payments(spark, data_dir), fee_rules(spark, data_dir))
+    fact = read_release(spark, root, tables=["fact_policy_payments"])["fact_policy_payments"]
+    return fact.select("arrival_seq", *fees.RULE_FEE_COLUMNS)
 
 
 def fee_rule_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +119,10 @@ def late_fee_method_comparison_job(spark: SparkSession, data_dir: str) -> DataFr
     return late_fee_method_comparison(staged_payments(spark, data_dir), fee_rules(spark, data_dir))
 
 
+def late_fee_method_comparison_by_customer_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_fee_method_comparison_by_customer_region(staged_payments(spark, data_dir), fee_rules(spark, data_dir))
+
+
 def load_fee_rules_worksheet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the worksheet's (months_late, rate) pairs and store them as the late_fee_rules table."""
     rules = fees.load_fee_rules_worksheet(fee_worksheet(spark, data_dir))
@@ -213,7 +237,7 @@ def customer_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def late_payment_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of every paid instalment from a model trained on the earlier batch days."""
+    """Scores of every instalment from a model trained on the earlier batch days."""
     from premiumlake.operators.risk import train_and_score
 
     scores, _ = train_and_score(staged_payments(spark, data_dir))

@@ -86,8 +86,11 @@ def build_dim_policy(staged: DataFrame) -> DataFrame:
     ).drop("arrival_seq")
 
 
-def build_fact(staged: DataFrame, dim_address: DataFrame) -> DataFrame:
-    """Every staged record with date keys, measures, delay, pro-rata fee estimate and address id."""
+def build_fact(staged: DataFrame, dim_address: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Every staged record with date keys, measures, delay, pro-rata fee estimate and address id.
+
+    ``extra`` names further columns of ``staged`` to keep.
+    """
     delay = days_between("next_premium_dt", "actual_premium_paid_dt").cast("int")
     base = staged.select(
         "arrival_seq",
@@ -97,6 +100,7 @@ def build_fact(staged: DataFrame, dim_address: DataFrame) -> DataFrame:
         "premium_amt", "total_policy_amt", "premium_amt_paid_tilldate",
         delay.alias("days_delay"),
         late_fee_estimate("premium_amt", delay).alias("late_fee_est"),
+        *(extra or []),
         *ADDRESS_PARTS,
     )
     return with_address_id(base, dim_address).drop(*ADDRESS_PARTS)
@@ -122,8 +126,8 @@ class Warehouse:
     def dim_policy(self) -> DataFrame:
         return build_dim_policy(self.staged)
 
-    def fact(self) -> DataFrame:
-        return build_fact(self.staged, self.dim_address())
+    def fact(self, extra: list[str] | None = None) -> DataFrame:
+        return build_fact(self.staged, self.dim_address(), extra)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -148,7 +152,9 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> None:
     checks = dict(DIMENSION_KEYS)
     checks["dim_address#parts"] = ADDRESS_PARTS
     for name, keys in checks.items():
-        table = tables[name.split("#")[0]]
+        table = tables.get(name.split("#")[0])
+        if table is None:
+            continue
         dupes = table.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
         if dupes:
             raise ValueError(f"{name}: key {keys} repeats, e.g. {dupes[0].asDict()}")

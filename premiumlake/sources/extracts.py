@@ -1,13 +1,12 @@
 """Raw extract files stored as lines: header parsing, CSV splitting, lineage and rejection.
 
 The extracts arrive as one row per physical line (source_file, line_no, line).  Line 1 of a
-file is its header, and files use several header layouts.  Each data line is split into
-fields with a regular expression inside the JVM and matched to its own file's header by a
-join on source_file, so the plan does not grow with the number of files or layouts.
+file is its header, and files use several header layouts.  A first pass over the lines makes a
+small table of files: lineage, header, line count and longest line.  It is combined map-side, so
+one huge file is cheap, and stored.  Whatever is about files (rejection, summaries, field
+positions) comes from that table; the rows come from one more pass, joined to it.
 
-A file is rejected as a whole when any data line has more fields than its header.  Rejection
-is decided by a per-file aggregate (combined map-side, so one huge file is cheap) and applied
-with an anti join against the small set of rejected files.
+A file is rejected as a whole when any data line has more fields than its header.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from premiumlake.functions.text import col_of, normalize_header
+from premiumlake.sources.tables import written_once
 
 BOM = "﻿"
 
@@ -71,17 +71,41 @@ def path_lineage(files: DataFrame) -> DataFrame:
 class ParsedExtracts:
     """The parts of a parsed extract set.
 
-    headers:  source_file, header (array of raw names, BOM dropped), norm (normalised names)
-    lines:    source_file, line_no, line, values (array), n_fields, n_header, header, norm
-    rejected: source_file, reason
-    readable: ``lines`` of files that are not rejected
+    files:    one row per file: source_file, region, detected_day, batch_date, header (array of
+              raw names, BOM dropped; NULL without a header line), norm (normalised names),
+              data_lines, longest and longest_at (fields and number of the longest data line),
+              rejected, and pos_<name> for each layout name
+    readable: source_file, line_no, line and values (array) of the data lines of files that are
+              not rejected, with the columns of ``files``
     """
 
-    headers: DataFrame
-    lines: DataFrame
-    rejected: DataFrame
-    readable: DataFrame
     files: DataFrame
+    readable: DataFrame
+
+    @property
+    def rejected(self) -> DataFrame:
+        """source_file and reason of every rejected file."""
+        reason = F.format_string("line %d has %d fields but the header has %d", "longest_at", "longest", F.size("header"))
+        return self.files.where("rejected").select("source_file", reason.alias("reason"))
+
+
+def describe_files(raw: DataFrame, layouts: dict[str, list[str]]) -> DataFrame:
+    """The columns of ``ParsedExtracts.files``, from one pass over the lines."""
+    is_data = F.col("line_no") >= 2
+    # Field count and line number in one long, whose maximum is the longest line that comes first.
+    length = F.size(csv_values("line")).cast("long") * (1 << 32) - F.col("line_no")
+    # Grouping by the header's text too keeps this a hash aggregation.
+    parts = raw.groupBy("source_file", F.when(F.col("line_no") == 1, F.col("line")).alias("header")).agg(
+        F.count_if(is_data).alias("data_lines"), F.max(F.when(is_data, length)).alias("length"))
+    files = path_lineage(parts.groupBy("source_file").agg(
+        F.regexp_replace(F.max("header"), "^" + BOM, "").alias("header"), F.sum("data_lines").alias("data_lines"),
+        F.max("length").alias("length")))
+    longest = F.shiftright(F.col("length") + ((1 << 32) - 1), 32)
+    files = files.withColumn("header", csv_values("header")).withColumns({
+        "norm": F.transform("header", normalize_header), "longest": longest,
+        "longest_at": longest * (1 << 32) - F.col("length"),
+        "rejected": F.coalesce(longest > F.size("header"), F.lit(False))}).drop("length")
+    return files.withColumns({f"pos_{name}": field_positions(F.col("norm"), names) for name, names in layouts.items()})
 
 
 def parse_extracts(extract_lines: DataFrame, layouts: dict[str, list[str]] | None = None) -> ParsedExtracts:
@@ -91,32 +115,9 @@ def parse_extracts(extract_lines: DataFrame, layouts: dict[str, list[str]] | Non
     field positions are computed once per file (column ``pos_<name>``) and carried to its lines.
     """
     raw = extract_lines.select("source_file", "line_no", "line")
-    files = raw.select("source_file").distinct()
-    header_text = F.regexp_replace(F.col("line"), "^" + BOM, "")
-    headers = raw.where(F.col("line_no") == 1).select(
-        "source_file", csv_values(header_text).alias("header")
-    ).withColumn("norm", F.transform("header", normalize_header))
-    for name, names in (layouts or {}).items():
-        headers = headers.withColumn(f"pos_{name}", field_positions(F.col("norm"), names))
-    data = raw.where(F.col("line_no") >= 2).select(
-        "source_file", "line_no", "line", csv_values("line").alias("values")
-    )
-    lines = data.join(headers, "source_file").select(
-        "*", F.size("values").alias("n_fields"), F.size("header").alias("n_header")
-    )
-    over_long = lines.where(F.col("n_fields") > F.col("n_header"))
-    rejected = over_long.groupBy("source_file").agg(
-        F.min_by(F.struct("line_no", "n_fields", "n_header"), F.col("line_no")).alias("_w"),
-        F.count(F.lit(1)).alias("_n"),
-    ).select(
-        "source_file",
-        F.format_string(
-            "line %d has %d fields but the header has %d (%d over-long lines)",
-            F.col("_w.line_no"), F.col("_w.n_fields"), F.col("_w.n_header"), F.col("_n"),
-        ).alias("reason"),
-    )
-    readable = lines.join(rejected.select("source_file"), "source_file", "left_anti")
-    return ParsedExtracts(headers=headers, lines=lines, rejected=rejected, readable=readable, files=files)
+    files = written_once(describe_files(raw, layouts or {}), "extract-files")
+    data = raw.where(F.col("line_no") >= 2).withColumn("values", csv_values("line"))
+    return ParsedExtracts(files, data.join(files.where("not rejected and header is not null"), "source_file"))
 
 
 def ingest_long(parsed: ParsedExtracts) -> DataFrame:
@@ -124,18 +125,11 @@ def ingest_long(parsed: ParsedExtracts) -> DataFrame:
 
     value is the field's unquoted text, NULL when empty or missing from a short line.
     """
+    lineage = ["region", "detected_day", "batch_date"]
     exploded = parsed.readable.select(
-        "source_file", "line_no", "values", F.posexplode("header").alias("_pos", "column_name")
-    )
+        "source_file", "line_no", "values", *lineage, F.posexplode("header").alias("_pos", "column_name"))
     value = F.get(F.col("values"), F.col("_pos"))
-    out = exploded.select(
-        "source_file", "line_no", "column_name",
-        F.when(value != "", value).alias("value"),
-    )
-    lineage = path_lineage(parsed.files)
-    return out.join(lineage, "source_file").select(
-        "source_file", "line_no", "column_name", "value", "region", "detected_day", "batch_date"
-    )
+    return exploded.select("source_file", "line_no", "column_name", F.when(value != "", value).alias("value"), *lineage)
 
 
 def field_positions(norm: Column, names: list[str]) -> Column:
@@ -168,7 +162,7 @@ def pick_first(values: Column, positions: Column, clean, width: int | None = Non
     return F.get(F.filter(cleaned, lambda v: v.isNotNull()), 0)
 
 
-def position_widths(headers: DataFrame, names: list[str]) -> dict[str, int]:
+def position_widths(files: DataFrame, names: list[str]) -> dict[str, int]:
     """The largest number of matching positions per layout name over all headers (one small row)."""
-    row = headers.agg(*[F.max(F.size(f"pos_{n}")).alias(n) for n in names]).collect()[0]
+    row = files.agg(*[F.max(F.size(f"pos_{n}")).alias(n) for n in names]).collect()[0]
     return {n: int(row[n] or 0) for n in names}

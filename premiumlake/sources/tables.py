@@ -1,15 +1,24 @@
-"""Load the stored Parquet tables of a data folder."""
+"""Load the stored Parquet tables of a data folder, and keep intermediate ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from premiumlake.session import new_run_dir
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back, so that Spark knows its size."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def staged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical payment records, one per customer payment on a policy in one extract."""
     return read_table(spark, data_dir, "staged_payments")
@@ -20,6 +29,11 @@ def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "extract_lines")
 
 
+def file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries of extract files: arrival_id, source_file, arrived_at."""
+    return read_table(spark, data_dir, "file_arrivals")
+
+
 def fee_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-fee rules by region and lateness slab."""
     return read_table(spark, data_dir, "fee_rules")
