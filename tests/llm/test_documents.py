@@ -174,6 +174,15 @@ def test_lines_with_a_changed_word_are_mostly_found(spark):
     assert len(gone) >= 40 and all(r.doc_id == r.kept.doc_id + 1 and r.kept.doc_id % 2 == 0 for r in gone)
 
 
+def test_very_long_lines(spark):
+    rng = random.Random(2)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(80_000)]
+    words, others = (rng.choices(vocabulary, k=100_000) for _ in range(2))
+    texts = [" ".join(words), " ".join([*words[:500], "changed", *words[501:]]), " ".join(others), "word " * 100_000, "Word " * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.kept.doc_id) for r in lines.repeated_lines(docs).collect()} == {(1, 0), (4, 3)}
+
+
 def test_base_scores(docs, texts, none):
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     got = {r.doc_id: r for r in scoring.score_documents(docs, held).collect()}
