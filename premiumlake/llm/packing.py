@@ -28,15 +28,18 @@ PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id lo
 # How the public vocabulary splits text before merging bytes.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# A text that holds this string gets its single id there.
+CONTROL = {"<|endoftext|>": 50256}
+
 
 def load_encoding(tokenizer_dir: str | None = None):
-    """The 50,257-entry byte-level vocabulary; its control strings are ordinary text here."""
+    """The 50,257-entry byte-level vocabulary, with its one control string."""
     import tiktoken
 
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=CONTROL)
 
 
 class RoomTree:
@@ -115,7 +118,7 @@ def _pack_task(batches: Iterator[pa.RecordBatch], tokenizer_dir: str | None, win
 
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = np.array(encoding.encode_ordinary(text.as_py() or "") + [end_id], dtype="<u4")
+            ids = np.array(encoding.encode(text.as_py() or "", allowed_special="all") + [end_id], dtype="<u4")
             for start in range(0, len(ids), window):
                 pieces.append((doc_id, start, len(ids), ids[start: start + window]))
             held += len(ids)

@@ -25,6 +25,7 @@ def made_texts() -> list[str | None]:
     vocabulary = ["".join(rng.choices("abcdeé", k=rng.randint(1, 6))) for _ in range(300)]
     sentence = lambda n: " ".join(rng.choices(vocabulary, k=n))
     texts: list[str | None] = [None, "", " \n\t ", "One", "one two three", "ONE two\tthree", "a a a a a a", "x" * 5000, "word " * 4000]
+    texts += ["<|endoftext|>", "one <|endoftext|> two<|endoftext|><|endoftext|>\n three <|endoftext| >"]
     base = [sentence(rng.randint(30, 200)) for _ in range(12)]
     for text in base:
         texts += [text, text.upper() if rng.random() < 0.2 else text]
