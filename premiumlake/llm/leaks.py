@@ -1,7 +1,8 @@
 """Find benchmark passages in documents by q-gram counting in diagonal bands.
 
 Texts are reduced to their letters and digits.  A benchmark item is cut into overlapping
-passages.  A passage that occurs in a document with few edits shares many q-grams with it, all
+passages, long ones and, so that short excerpts are found too, short ones at a small stride.  A
+passage that occurs in a document with few edits shares many q-grams with it, all
 on nearby diagonals (position in the document minus position in the passage).  Shared q-grams
 are counted in overlapping bands of diagonals; bands with as many as the edit budget allows at
 worst are checked by a banded alignment.
@@ -22,11 +23,15 @@ from premiumlake.sources.tables import read_table
 
 GRAM = 10
 PASSAGE = 120
+# Any excerpt of EXCERPT + EXCERPT_STEP - 1 letters and digits holds a whole short passage.
+EXCERPT = 60
+EXCERPT_STEP = 10
 SHORTEST = 40
 EDIT_PERCENT = 8
 BAND = 32
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 LEAKS = "doc_id long, item_id long, start long, edits int"
+FOUND = f"{LEAKS}, letters int"
 
 _KEPT = np.zeros(256, dtype=bool)
 _KEPT[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -50,10 +55,13 @@ class Passages:
             own = letters(np.frombuffer((text or "").encode(), np.uint8))[0]
             if len(own) < SHORTEST:
                 continue
-            last = max(len(own) - PASSAGE, 0)
-            for start in sorted({*range(0, last, PASSAGE // 2), last}):
-                self.items.append(item_id)
-                self.texts.append(own[start: start + PASSAGE])
+            for length, step in ((PASSAGE, PASSAGE // 2), (EXCERPT, EXCERPT_STEP)):
+                if length == EXCERPT >= len(own):
+                    continue
+                last = max(len(own) - length, 0)
+                for start in sorted({*range(0, last, step), last}):
+                    self.items.append(item_id)
+                    self.texts.append(own[start: start + length])
         grams = [window_hashes(_CODE[text], GRAM) for text in self.texts]
         sizes = np.array([len(g) for g in grams], dtype=np.int64)
         values = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
@@ -65,6 +73,7 @@ class Passages:
         self.maybe = np.zeros(1 << 22, dtype=bool)
         self.maybe[self.grams >> np.uint64(42)] = True
         lengths = np.array([len(t) for t in self.texts], dtype=np.int64)
+        self.lengths = lengths.astype(np.int32)
         self.budget = lengths * EDIT_PERCENT // 100
         self.least = np.maximum(lengths - GRAM + 1 - self.budget * GRAM, 1)
 
@@ -103,7 +112,7 @@ def edits_in_band(passages: list[np.ndarray], text: np.ndarray, diagonal: np.nda
 
 
 def _find(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "item_id", "start", "edits"]
+    names = ["doc_id", "item_id", "start", "edits", "letters"]
     slack = PASSAGE * EDIT_PERCENT // 100 + 1
     for batch in batches:
         ids, (data, offsets) = np.asarray(batch.column(0)), text_buffers(batch.column(1))
@@ -141,15 +150,16 @@ def _find(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.
             items = [passages.items[p] for p in passage_no]
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids[base + text_no]), pa.array(items, pa.int64()), pa.array((place - bounds[text_no]).astype(np.int64)),
-                pa.array(edits[leak])], names)
+                pa.array(edits[leak]), pa.array(passages.lengths[passage_no])], names)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, start and edits of each benchmark item's best match in a document.
 
-    A document matches when a passage of ``PASSAGE`` letters and digits (the whole item, if
-    shorter) occurs in it with at most ``EDIT_PERCENT`` percent edits; ``start`` counts letters
-    and digits and is exact to a few.  Items of under ``SHORTEST`` letters are too short to
+    A document matches when a passage of ``PASSAGE`` or ``EXCERPT`` letters and digits (the whole
+    item, if shorter) occurs in it with at most ``EDIT_PERCENT`` percent edits.  The best match is
+    the longest passage, then the one with the fewest edits; ``start`` counts letters and digits
+    and is exact to a few.  Items of under ``SHORTEST`` letters are too short to
     tell and are skipped, as are null texts.  Items are compared in blocks of bounded size, each
     in one pass over the documents.  Other columns are ignored; empty tables give no rows.
     """
@@ -161,11 +171,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         passages = Passages(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow())
         if not passages.texts:
             continue
-        part = docs.select("doc_id", "text").mapInArrow(lambda batches, p=passages: _find(batches, p), LEAKS)
+        part = docs.select("doc_id", "text").mapInArrow(lambda batches, p=passages: _find(batches, p), FOUND)
         found = part if found is None else found.union(part)
     if found is None:
         return docs.sparkSession.createDataFrame([], LEAKS)
-    best = F.min(F.struct("edits", "start"))
+    best = F.min(F.struct((-F.col("letters")).alias("shorter"), "edits", "start"))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.start", "best.edits")
 
 

@@ -152,6 +152,15 @@ def test_leaks_with_few_edits(spark, docs, none):
     assert leaks.find_leaks(none, benchmark).count() == 0 and leaks.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_excerpts_between_long_passages_are_leaks(spark):
+    rng = random.Random(4)
+    item = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=300))
+    filler = "".join(rng.choices("0123456789", k=400))
+    rows = [(start, filler + item[start: start + 69] + filler) for start in range(0, 232, 7)] + [(1000, filler + item[30:160] + filler), (1001, filler)]
+    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect() if r.edits == 0} == {i for i, _ in rows} - {1001}
+
+
 def test_repeated_lines(spark, none):
     line = "please read our terms of service and the privacy notice before you go on with your visit today"
     rows = [(1, f"{line}\nfirst body text stands here alone"), (2, f"something else entirely fills this line up\n{line.upper()}!"),
