@@ -164,12 +164,12 @@ def test_excerpts_between_long_passages_are_leaks(spark):
 def test_repeated_lines(spark, none):
     line = "please read our terms of service and the privacy notice before you go on with your visit today"
     rows = [(1, f"{line}\nfirst body text stands here alone"), (2, f"something else entirely fills this line up\n{line.upper()}!"),
-            (4, "short line"), (5, "short line"), (6, None)]
+            (4, "short line"), (5, "short line"), (6, None), (7, "Page 1\n\n版权所有，保留所有权利。"), (8, "Page 2\n\n版权所有，保留所有权利。")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     gone = {(r.doc_id, r.line_no): tuple(r.kept) for r in lines.repeated_lines(docs).collect()}
-    assert gone == {(2, 1): (1, 0)}
+    assert gone == {(2, 1): (1, 0), (5, 0): (4, 0), (8, 2): (7, 2)}
     left = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
-    assert left == {1: rows[0][1], 2: "something else entirely fills this line up", 4: "short line", 5: "short line", 6: None}
+    assert left == {1: rows[0][1], 2: "something else entirely fills this line up", 4: "short line", 5: "", 6: None, 7: rows[5][1], 8: "Page 2\n"}
     assert lines.drop_repeated_lines(none).count() == 0
 
 
