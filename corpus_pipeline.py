@@ -1,7 +1,8 @@
 """Prepare a document corpus for training: each stage's result is written, then read by the next.
 
-Quality rules drop bad documents, repeated lines go, one document of each group of near copies
-stays, documents with benchmark passages go, and what is left is packed into fixed windows.
+Quality rules drop bad documents, repeated lines go and so do documents made of nothing else,
+one document of each group of near copies stays, documents with benchmark passages go, and what
+is left is packed into fixed windows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return lines.drop_repeated_lines(docs)
+    return lines.drop_repeated_lines(docs, keep_emptied=False)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -184,6 +184,15 @@ def test_lines_with_a_changed_word_are_mostly_found(spark):
     assert len(gone) >= 40 and all(r.doc_id == r.kept.doc_id + 1 and r.kept.doc_id % 2 == 0 for r in gone)
 
 
+def test_copies_leave_the_pipeline_with_their_lines(spark):
+    import corpus_pipeline
+
+    text = "the first line of a text that has copies\n\nand a second line that they share as well"
+    rows = [(1, text), (2, text), (3, f"{text}\nwith an end of its own that no other text has"), (4, ""), (5, None)]
+    left = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id: r.text for r in left.collect()} == {1: text, 3: "\nwith an end of its own that no other text has", 4: "", 5: None}
+
+
 def test_very_long_lines(spark):
     rng = random.Random(2)
     vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(80_000)]
