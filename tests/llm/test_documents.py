@@ -173,6 +173,21 @@ def test_repeated_lines(spark, none):
     assert lines.drop_repeated_lines(none).count() == 0
 
 
+@pytest.mark.parametrize("change", [["changed"], [], ["one", "more"]])
+def test_short_lines_with_a_changed_word_are_found(spark, change):
+    rng, rows = random.Random(6), []
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=8)) for _ in range(2000)]
+    sizes = [10, 11, 20, 21, 30, 31]
+    for i in range(240):
+        words, at = rng.choices(vocabulary, k=sizes[i % 6]), rng.randrange(10)
+        extra = change if len(change) < 2 else [words[at], "more"]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:at], *extra, *words[at + 1:]]))]
+    gone = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.doc_id == r.kept.doc_id + 1 for r in gone)
+    found = Counter(sizes[r.kept.doc_id // 2 % 6] for r in gone)
+    assert min(found[size] for size in sizes) >= 38, found
+
+
 def test_lines_with_a_changed_word_are_mostly_found(spark):
     rng, rows = random.Random(1), []
     vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(2000)]
