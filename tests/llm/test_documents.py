@@ -217,6 +217,18 @@ def test_very_long_lines(spark):
     assert {(r.doc_id, r.kept.doc_id) for r in lines.repeated_lines(docs).collect()} == {(1, 0), (4, 3)}
 
 
+def test_every_token_is_learned_from():
+    import pyarrow as pa
+
+    for size in (3, 5000):
+        batch = pa.RecordBatch.from_arrays([pa.array([f"w{i} text{i}" for i in range(size)])], ["text"])
+        rows = pa.Table.from_batches(scoring._learn(iter([batch]), None)).to_pylist()
+        counts = {r["subword"]: r["n"] for r in rows if r["subword"] is not None}
+        windows = np.frombuffer(b"".join(r["tokens"] for r in rows if r["tokens"]), "<i4").reshape(-1, 3, scoring.CONTEXT)
+        learned = Counter(windows[:, 2].ravel().tolist())
+        assert counts.keys() == learned.keys() and all(learned[token] >= n for token, n in counts.items())
+
+
 def test_base_scores(docs, texts, none):
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     got = {r.doc_id: r for r in scoring.score_documents(docs, held).collect()}
