@@ -26,10 +26,15 @@ def slots_of(needed: DataFrame) -> np.ndarray:
     return table
 
 
+def in_slots(ids: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Whether the slot of each id is marked."""
+    slot = np.mod(ids, SLOTS)
+    return (slots[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1
+
+
 def _select(batches: Iterator[pa.RecordBatch], slots: np.ndarray, marked: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        slot = np.mod(np.asarray(batch.column(0)), SLOTS)
-        yield batch.filter(pa.array(((slots[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1) == marked))
+        yield batch.filter(pa.array(in_slots(np.asarray(batch.column(0)), slots) == marked))
 
 
 def texts_in_slots(texts: DataFrame, slots: np.ndarray, marked: bool = True) -> DataFrame:

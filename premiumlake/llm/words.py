@@ -88,15 +88,18 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]: offsets[-1]], (offsets - offsets[0]).astype(np.int64)
 
 
-def word_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
-    """Split the column into runs of whole texts of about ``chunk_bytes`` and find their words."""
+def word_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES, separators: np.ndarray = _SPACE) -> Iterator[Words]:
+    """Split the column into runs of whole texts of about ``chunk_bytes`` and find their words.
+
+    ``separators`` says for each byte whether it ends a word.
+    """
     data, offsets = text_buffers(column)
     row, rows = 0, len(offsets) - 1
     while row < rows:
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + chunk_bytes, "right")) - 1)
         own, bounds = data[offsets[row]: offsets[stop]], offsets[row: stop + 1] - offsets[row]
         space = np.ones(len(own) + 1, dtype=bool)
-        np.take(_SPACE, own, out=space[:-1])
+        np.take(separators, own, out=space[:-1])
         begin = np.ones(len(own) + 1, dtype=bool)
         begin[1:] = space[:-1]
         begin[bounds] = True
