@@ -6,8 +6,8 @@ hold, by their first two words, three or four.  These prefixes are gathered into
 one memory budget.  Each group sorts its suffixes into a tree of its own, and the count of a
 phrase is the total of the leaves below it.
 
-Words that are too rare to be in any phrase end a suffix early, so most of the text's long tail is
-never shuffled.
+Words and pairs of words that are too rare to be in any phrase end a suffix early, so that most of
+the text's long tail never reaches a tree.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ TOP = 2000
 NO_LANGUAGE = "und"
 # Suffixes that one group holds, and that may share one prefix.
 GROUP_BUDGET = 1_000_000
-PREFIX_BUDGET = GROUP_BUDGET // 4
+PREFIX_BUDGET = GROUP_BUDGET // 2
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -83,41 +83,45 @@ def _prefixes(suffixes: list[np.ndarray]) -> list[np.ndarray]:
     return found
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """Suffixes of two words or more as four word numbers, and how often a chunk holds each."""
-    for _, words, codes in _chunks(batches):
+def _suffixes(batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs: np.ndarray | None = None) -> Iterator[list[np.ndarray]]:
+    """Suffixes of two words or more, as four word numbers.  A rare word, or a rare pair, ends them."""
+    for _, chunk, codes in _chunks(batches):
         if len(codes) < 2:
             continue
-        codes = np.where(in_slots(codes.view(np.int64), frequent), codes, np.uint64(0))
-        breaks = np.cumsum(_BREAK[words.data], dtype=np.int32)[words.starts]
-        owners = words.owners()
+        breaks, owners = np.cumsum(_BREAK[chunk.data], dtype=np.int32)[chunk.starts], chunk.owners()
+        known = in_slots(codes.view(np.int64), words)
         follows = np.zeros(len(codes), dtype=bool)
-        follows[:-1] = (breaks[1:] == breaks[:-1]) & (owners[1:] == owners[:-1])
-        suffix, goes_on = [codes], codes != 0
+        follows[:-1] = (breaks[1:] == breaks[:-1]) & (owners[1:] == owners[:-1]) & known[1:] & known[:-1]
+        if pairs is not None:
+            follows[:-1] &= in_slots(_prefixes([codes[:-1], codes[1:]])[-1].view(np.int64), pairs)
+        starts = np.flatnonzero(follows)
+        # Ends that no suffix passes, so that the last ones may look beyond the chunk.
+        codes, follows = (np.concatenate([column, np.zeros(LONGEST, column.dtype)]) for column in (codes, follows))
+        suffix, goes_on = [codes[starts]], np.ones(len(starts), dtype=bool)
         for k in range(1, LONGEST):
-            following = np.zeros_like(codes)
-            following[:-k] = codes[k:]
-            goes_on = goes_on & np.concatenate([follows[k - 1:], np.zeros(min(k - 1, len(codes)), bool)])[: len(codes)] & (following != 0)
-            suffix.append(np.where(goes_on, following, np.uint64(0)))
-        some = suffix[1] != 0
-        suffix = [word[some] for word in suffix]
+            goes_on &= follows[starts + k - 1]
+            suffix.append(np.where(goes_on, codes[starts + k], np.uint64(0)))
+        yield suffix
+
+
+def _count_prefixes(batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs: np.ndarray | None,
+                    heavy: np.ndarray | None, length: int) -> Iterator[pa.RecordBatch]:
+    """How often each prefix of ``length`` words occurs, of those whose words but the last are in ``heavy`` if given."""
+    for suffix in _suffixes(batches, words, pairs):
+        prefixes = _prefixes(suffix[:length])
+        there = suffix[length - 1] != 0
+        if heavy is not None:
+            there &= in_slots(prefixes[-2].view(np.int64), heavy)
+        unique, n = np.unique(prefixes[-1][there], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), pa.array(n)], ["code", "n"])
+
+
+def _deal_out(batches: Iterator[pa.RecordBatch], words: np.ndarray, pairs: np.ndarray, heavy: np.ndarray,
+              groups: int) -> Iterator[pa.RecordBatch]:
+    """Suffixes, and how often a chunk holds each, with the group of their shortest prefix that is not too common."""
+    for suffix in _suffixes(batches, words, pairs):
         _, at, n = np.unique(_prefixes(suffix)[-1], return_index=True, return_counts=True)
-        yield [word[at] for word in suffix], n
-
-
-def _count_prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, heavy: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
-    """How often each prefix of ``length`` words occurs whose first ``length - 1`` words are too common for a group."""
-    for suffix, n in _suffixes(batches, frequent):
-        prefixes = _prefixes(suffix)
-        there = in_slots(prefixes[length - 2].view(np.int64), heavy) & (suffix[length - 1] != 0)
-        unique, place = np.unique(prefixes[length - 1][there], return_inverse=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(unique.view(np.int64)), pa.array(np.bincount(place, n[there], len(unique)).astype(np.int64))], ["code", "n"])
-
-
-def _deal_out(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, heavy: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
-    """Suffixes with the group of their shortest prefix that is not too common."""
-    for suffix, n in _suffixes(batches, frequent):
+        suffix = [word[at] for word in suffix]
         prefixes = _prefixes(suffix)
         chosen, longer = prefixes[0].copy(), np.ones(len(n), dtype=bool)
         for k in range(1, LONGEST):
@@ -161,21 +165,24 @@ def frequent_words(texts: DataFrame) -> DataFrame:
 
 def phrase_counts(texts: DataFrame, words: DataFrame) -> DataFrame:
     """lang, ``words`` (an array), ``phrase`` (joined by spaces) and n of every phrase that is frequent enough."""
-    def numbers(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("n") > PREFIX_BUDGET).select(F.col("code").alias("doc_id"))
-
-    frequent = slots_of(words.select(F.col("code").alias("doc_id")))
-    common = stored(numbers(words), "common_prefixes")
-    heavy = slots_of(common)
-    for length in range(2, LONGEST):
-        if common.isEmpty():
-            break
-        counts = texts.mapInArrow(lambda batches: _count_prefixes(batches, frequent, heavy, length), "code long, n long")
-        common = stored(numbers(counts.groupBy("code").agg(F.sum("n").alias("n"))), "common_prefixes")
-        heavy = heavy | slots_of(common)
-    groups = max(1, ceil((words.agg(F.sum("n")).first()[0] or 0) / GROUP_BUDGET))
+    def marked(rows: DataFrame) -> np.ndarray:
+        return slots_of(rows.select(F.col("code").alias("doc_id")))
+
+    def counted(length: int, pairs: np.ndarray | None, heavy: np.ndarray | None, least: int) -> DataFrame:
+        counts = texts.mapInArrow(lambda batches: _count_prefixes(batches, known, pairs, heavy, length), "code long, n long")
+        return stored(counts.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent_prefixes")
+
+    too_many = F.col("n") > PREFIX_BUDGET
+    known = marked(words)
+    frequent = counted(2, None, None, RAREST)
+    pairs = marked(frequent)
+    common = frequent.where(too_many)
+    heavy = marked(words.where(too_many)) | marked(common)
+    if not common.isEmpty():
+        heavy = heavy | marked(counted(3, pairs, marked(common), PREFIX_BUDGET + 1))
+    groups = max(1, ceil((frequent.agg(F.sum("n")).first()[0] or 0) / GROUP_BUDGET))
     columns = ", ".join(f"{name} long" for name in [*_WORDS, "n"])
-    suffixes = texts.mapInArrow(lambda batches: _deal_out(batches, frequent, heavy, groups), f"group int, {columns}")
+    suffixes = texts.mapInArrow(lambda batches: _deal_out(batches, known, pairs, heavy, groups), f"group int, {columns}")
     nodes = suffixes.groupBy("group").applyInArrow(lambda table: _subtree(table, heavy), columns)
     nodes = stored(nodes.groupBy(*_WORDS).agg(F.sum("n").alias("n")).where(F.col("n") >= RAREST), "phrase_nodes")
 
