@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from premiumlake.session import work_root
+from premiumlake.sources.tables import written_once
 
 # monotonically_increasing_id() holds the row's place in the lower 33 bits, its partition above.
 PLACE_BITS = 33
@@ -20,11 +20,10 @@ PLACE_BITS = 33
 def number_by_order(df: DataFrame, order_col: str, id_col: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1..N following ascending ``order_col`` (values must be unique and non-NULL)."""
     spark = df.sparkSession
-    work_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
     # Materialise once so the counts and the numbering see the same partitioning.
-    placed = ranged.withColumn("_at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    placed = written_once(ranged.withColumn("_at", F.monotonically_increasing_id()), "numbered")
     placed = placed.withColumn("_part", F.shiftright("_at", PLACE_BITS))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(

@@ -1,35 +1,23 @@
-"""All seven warehouse reports in one job, sharing one materialised copy of the staged records."""
+"""All seven warehouse reports in one job, from one build of the warehouse."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premiumlake.operators.country import fix_country
-from premiumlake.plans.reports import REPORTS
-from premiumlake.plans.warehouse import Warehouse, write_tables
-from premiumlake.session import new_run_dir
-from premiumlake.sources.tables import staged_payments
-
+from premiumlake.plans.star_reports import REPORTS
+from premiumlake.plans.warehouse import build_star_warehouse, read_staged, table_counts
+from premiumlake.sources.store import lasting_root, publish
 
-def warehouse_reports_bundle(spark: SparkSession, staged: DataFrame, target: str) -> DataFrame:
-    """Build the warehouse once, run every report over the same records and write each one.
 
-    The country-fixed records are checkpointed once; the warehouse tables and all reports read
-    that copy, so the source is scanned a single time.  Returns report_name and row_count.
-    """
-    shared = fix_country(staged).checkpoint(eager=True)
-    write_tables(Warehouse(shared, country_fixed=True).tables(), f"{target}/warehouse")
-    counts = []
-    for name, report in REPORTS.items():
-        path = f"{target}/reports/{name}"
-        report(shared).write.mode("overwrite").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("report_name"), "row_count"))
-    return reduce(DataFrame.unionByName, counts)
+def warehouse_reports_bundle(star: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Run every report over the warehouse tables and publish them together under ``root``."""
+    return publish({name: report(star) for name, report in REPORTS.items()}, root, "reports")
 
 
 def warehouse_reports_bundle_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse_reports_bundle(spark, staged_payments(spark, data_dir), new_run_dir(spark, "reports"))
+    """Replace the warehouse, then its reports; returns report_name and row_count."""
+    staged, fixed = read_staged(spark, data_dir)
+    star = build_star_warehouse(spark, staged, lasting_root(spark, data_dir, "warehouse"), fixed)
+    counts = table_counts(warehouse_reports_bundle(star, lasting_root(spark, data_dir, "reports")))
+    return counts.select(F.col("table_name").alias("report_name"), "row_count")

@@ -23,9 +23,9 @@ from premiumlake.schema import (
     RAW_GENDER_HEADERS, RAW_TITLE_CASE_HEADERS,
 )
 from premiumlake.sources.extracts import ParsedExtracts, parse_extracts, pick_first, position_widths
-from premiumlake.plans.warehouse import build_star_warehouse, write_tables
-from premiumlake.session import new_run_dir, work_root
-from premiumlake.sources.tables import extract_lines
+from premiumlake.plans.warehouse import build_star_warehouse, table_counts
+from premiumlake.sources.store import lasting_root, publish
+from premiumlake.sources.tables import extract_lines, written_once
 
 TITLE_CASED = ["customer_name", "marital_status", "region", "country", "state_or_province", "city",
                "postal_code", "policy_type"]
@@ -280,8 +280,7 @@ def canonical_records(cleaned: DataFrame) -> DataFrame:
     The cleaned records are materialised once, so numbering (which samples and then ranks its
     input) does not run the cleaning twice.
     """
-    work_root(cleaned.sparkSession)
-    cleaned = cleaned.select("source_file", "line_no", "batch_date", "detected_day", *CANONICAL_COLUMNS).checkpoint(eager=True)
+    cleaned = written_once(cleaned.select("source_file", "line_no", "batch_date", "detected_day", *CANONICAL_COLUMNS), "cleaned")
     numbered = assign_arrival_seq(cleaned)
     return numbered.select("arrival_seq", "detected_day", *CANONICAL_COLUMNS)
 
@@ -375,9 +374,8 @@ def standardize_canonical_records_job(spark: SparkSession, data_dir: str) -> Dat
     They are written beside a table of issues, one row per record and missing business key.
     """
     canonical = canonical_records(clean_extracts(_parsed(spark, data_dir)))
-    target = new_run_dir(spark, "standardized")
-    records = write_tables({"records": canonical}, target)["records"]
-    write_tables({"issues": standardize_issues(records)}, target)
+    records = publish({"records": canonical}, lasting_root(spark, data_dir, "standardized"), "records")["records"]
+    publish({"issues": standardize_issues(records)}, lasting_root(spark, data_dir, "standardized-issues"), "issues")
     return records
 
 
@@ -392,4 +390,4 @@ def standardize_issues(canonical: DataFrame) -> DataFrame:
 def raw_extracts_to_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw extract lines through to the five warehouse tables; returns each table's row count."""
     canonical = raw_to_canonical(extract_lines(spark, data_dir))
-    return build_star_warehouse(spark, canonical, new_run_dir(spark, "raw-warehouse"), country_fixed=True)
+    return table_counts(build_star_warehouse(spark, canonical, lasting_root(spark, data_dir, "raw-warehouse")))

@@ -1,9 +1,4 @@
-"""Releases of the warehouse at a lasting place: build, check, publish, read and compare.
-
-Under a root folder each release has a folder of its own, and ``published`` lists those that
-passed their checks.  Readers use the one published last, so a build that fails midway leaves
-them with the tables they had.
-"""
+"""Read releases of the warehouse and compare them before users switch."""
 
 from __future__ import annotations
 
@@ -12,30 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premiumlake.plans.warehouse import DIMENSION_KEYS, Warehouse, check_unique_keys, write_tables
+from premiumlake.plans.warehouse import DIMENSION_KEYS, Warehouse, publish_release
 from premiumlake.schema import ADDRESS_PARTS
-from premiumlake.session import new_run_dir
+from premiumlake.sources.store import lasting_root, read_published
 from premiumlake.sources.tables import staged_payments
 
 RELEASE_KEYS = {**DIMENSION_KEYS, "dim_address": ADDRESS_PARTS, "fact_policy_payments": ["arrival_seq"]}
 
 
-def publish_release(tables: dict[str, DataFrame], root: str, name: str) -> dict[str, DataFrame]:
-    """Write ``tables`` as release ``name``, check the dimension keys, then make it current."""
-    written = write_tables(tables, f"{root}/{name}")
-    check_unique_keys(written)
-    spark = next(iter(written.values())).sparkSession
-    entry = spark.range(1).select(F.lit(name).alias("release"), F.current_timestamp().alias("published_at"))
-    entry.write.mode("append").parquet(f"{root}/published")
-    return written
-
-
 def read_release(spark: SparkSession, root: str, name: str | None = None,
                  tables: list[str] | None = None) -> dict[str, DataFrame]:
     """The tables (default: all five) of release ``name``, or of the one published last."""
-    if name is None:
-        name = spark.read.parquet(f"{root}/published").agg(F.max_by("release", "published_at")).first()[0]
-    return {table: spark.read.parquet(f"{root}/{name}/{table}") for table in tables or RELEASE_KEYS}
+    return read_published(spark, root, tables or list(RELEASE_KEYS), name)
 
 
 def with_addresses(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -68,6 +51,6 @@ def compare_releases(earlier: dict[str, DataFrame], later: dict[str, DataFrame])
 
 def compare_warehouse_releases_job(spark: SparkSession, data_dir: str, last_day: int = 14) -> DataFrame:
     """Publish the warehouse as of ``last_day`` and then the full one, and compare the two."""
-    staged, root = staged_payments(spark, data_dir), new_run_dir(spark, "releases")
+    staged, root = staged_payments(spark, data_dir), lasting_root(spark, data_dir, "releases")
     earlier = publish_release(Warehouse(staged.where(F.col("detected_day") <= last_day)).tables(), root, f"day-{last_day}")
     return compare_releases(earlier, publish_release(Warehouse(staged).tables(), root, "all-days"))

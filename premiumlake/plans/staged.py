@@ -10,10 +10,10 @@ from premiumlake.functions.hashing import row_hash
 from premiumlake.functions.money import late_fee_estimate
 from premiumlake.functions.text import is_blank
 from premiumlake.operators import approx, collections, dedup, fees, history, quality
-from premiumlake.operators.country import fix_country
-from premiumlake.plans.releases import publish_release, read_release
-from premiumlake.plans.warehouse import Warehouse, write_tables
+from premiumlake.plans.releases import read_release
+from premiumlake.plans.warehouse import Warehouse, publish_fixed_country, publish_release
 from premiumlake.session import new_run_dir
+from premiumlake.sources.store import lasting_root, make_current, new_release, publish
 from premiumlake.sources.tables import fee_rules, fee_worksheet, staged_payments
 
 
@@ -63,23 +63,23 @@ def late_fee_method_comparison_by_customer_region(staged: DataFrame, rules: Data
         F.sum("ruled").cast("decimal(28,2)").alias("fee_rules_total"))
 
 
-def publish_rule_fees(staged: DataFrame, rules: DataFrame) -> str:
-    """Publish a fact table that carries the rule-based fees; returns the releases' root folder.
+def publish_rule_fees(staged: DataFrame, rules: DataFrame, root: str) -> None:
+    """Publish a fact table that carries the rule-based fees under ``root``.
 
     Readers keep the earlier release until this one is complete.
     """
-    root = new_run_dir(staged.sparkSession, "fact-releases")
     fact = Warehouse(fees.with_rule_fees(staged, rules)).fact(fees.RULE_FEE_COLUMNS)
     publish_release({"fact_policy_payments": fact}, root, "with-rule-fees")
-    return root
 
 
-def export_canonical_by_day(staged: DataFrame, target: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
+def export_canonical_by_day(staged: DataFrame, root: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Write the staged records as CSV text, one output per batch day (NULL as 'unknown').
 
-    Dates use ``date_format`` with zero-padded fields, premiums exactly two decimals.  Earlier
-    exports under ``target`` are replaced in full.  Returns the rendered key columns.
+    Dates use ``date_format`` with zero-padded fields, premiums exactly two decimals.  The export
+    becomes the current one under ``root``, in place of earlier ones, once it is complete.  A day
+    is written by as few tasks as its size needs.  Returns the rendered key columns.
     """
+    target = new_release(root, "export")
     rendered = staged.select(
         "*",
         F.coalesce(F.col("detected_day").cast("string"), F.lit("unknown")).alias("_day"),
@@ -91,8 +91,9 @@ def export_canonical_by_day(staged: DataFrame, target: str, date_format: str = "
     out_cols = [c for c in staged.columns if c not in ("dob", "next_premium_dt", "actual_premium_paid_dt", "premium_amt", "detected_day")]
     (
         rendered.select(*out_cols, "dob_text", "next_premium_text", "paid_text", "premium_text", F.col("_day").alias("detected_day"))
-        .write.mode("overwrite").option("header", True).partitionBy("detected_day").csv(target)
+        .hint("rebalance", F.col("detected_day")).write.option("header", True).partitionBy("detected_day").csv(target)
     )
+    make_current(staged.sparkSession, "export", target)
     return rendered.select("arrival_seq", "detected_day", "dob_text", "next_premium_text", "paid_text", "premium_text")
 
 
@@ -106,7 +107,8 @@ def monthly_late_fees_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assess_late_fees_by_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assess rule-based fees, publish them with the fact table and return them from there."""
-    root = publish_rule_fees(staged_payments(spark, data_dir), fee_rules(spark, data_dir))
+    root = lasting_root(spark, data_dir, "fact-releases")
+    publish_rule_fees(staged_payments(spark, data_dir), fee_rules(spark, data_dir), root)
     fact = read_release(spark, root, tables=["fact_policy_payments"])["fact_policy_payments"]
     return fact.select("arrival_seq", *fees.RULE_FEE_COLUMNS)
 
@@ -126,7 +128,7 @@ def late_fee_method_comparison_by_customer_region_job(spark: SparkSession, data_
 def load_fee_rules_worksheet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the worksheet's (months_late, rate) pairs and store them as the late_fee_rules table."""
     rules = fees.load_fee_rules_worksheet(fee_worksheet(spark, data_dir))
-    return write_tables({"late_fee_rules": rules}, new_run_dir(spark, "fee-rules"))["late_fee_rules"]
+    return publish({"late_fee_rules": rules}, lasting_root(spark, data_dir, "fee-rules"), "fee-rules")["late_fee_rules"]
 
 
 def worksheet_fee_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,9 +159,7 @@ def missing_keys_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fix_country_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the country-fixed staged table (preferred by later stages) and return its labels."""
-    fixed = fix_country(staged_payments(spark, data_dir))
-    out = write_tables({"staged_payments_fixed": fixed}, new_run_dir(spark, "country-fixed"))
-    return out["staged_payments_fixed"].select("arrival_seq", "country")
+    return publish_fixed_country(spark, data_dir).select("arrival_seq", "country")
 
 
 def age_at_policy_start_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def sampled_late_payment_audit_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def export_canonical_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_canonical_by_day(staged_payments(spark, data_dir), new_run_dir(spark, "export"))
+    return export_canonical_by_day(staged_payments(spark, data_dir), lasting_root(spark, data_dir, "export"))
 
 
 def customer_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:

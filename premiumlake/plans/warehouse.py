@@ -18,8 +18,8 @@ from premiumlake.operators.country import fix_country
 from premiumlake.operators.firsts import first_row_per_key
 from premiumlake.operators.keys import number_by_order
 from premiumlake.schema import ADDRESS_PARTS, DATE_COLUMNS
-from premiumlake.session import new_run_dir, path_exists, work_root
-from premiumlake.sources.tables import staged_payments
+from premiumlake.sources.store import current_release, lasting_root, publish
+from premiumlake.sources.tables import staged_payments, written_once
 
 WAREHOUSE_TABLES = ["dim_date", "dim_address", "dim_customer", "dim_policy", "fact_policy_payments"]
 
@@ -160,15 +160,9 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> None:
             raise ValueError(f"{name}: key {keys} repeats, e.g. {dupes[0].asDict()}")
 
 
-def write_tables(tables: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
-    """Replace each table under ``target`` in full and return DataFrames reading them back."""
-    spark = next(iter(tables.values())).sparkSession
-    out = {}
-    for name, df in tables.items():
-        path = f"{target}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
+def publish_release(tables: dict[str, DataFrame], root: str, name: str) -> dict[str, DataFrame]:
+    """Write warehouse tables as release ``name``, check the dimension keys, then make it current."""
+    return publish(tables, root, name, check_unique_keys)
 
 
 def write_tables_jdbc(tables: dict[str, DataFrame], url: str, properties: dict | None = None) -> None:
@@ -186,25 +180,37 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_staged(spark: SparkSession, data_dir: str, fixed_dir: str | None = None) -> tuple[DataFrame, bool]:
-    """The staged records, preferring a country-fixed copy when one was written."""
-    if fixed_dir and path_exists(spark, fixed_dir):
-        return spark.read.parquet(fixed_dir), True
-    return staged_payments(spark, data_dir), False
+def publish_fixed_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staged records with one country label, for later stages to read."""
+    tables = {"staged_payments": fix_country(staged_payments(spark, data_dir))}
+    return publish(tables, lasting_root(spark, data_dir, "country-fixed"), "country-fixed")["staged_payments"]
+
 
+def read_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
+    """The staged records, and whether they are the published copy with one country label.
+
+    The copy is preferred unless the records have been delivered anew since.
+    """
+    staged = staged_payments(spark, data_dir)
+    fixed = current_release(spark, lasting_root(spark, data_dir, "country-fixed"))
+    if fixed is None or fixed[1] < staged.select(F.max("_metadata.file_modification_time")).first()[0]:
+        return staged, False
+    return spark.read.parquet(f"{fixed[0]}/staged_payments"), True
 
-def build_star_warehouse(spark: SparkSession, staged: DataFrame, target: str,
-                         country_fixed: bool = False, jdbc_url: str | None = None) -> DataFrame:
-    """Build, check and write the five tables; return each table's row count."""
-    work_root(spark)
-    wh = Warehouse(staged, country_fixed)
-    # The staged input feeds five builders: materialise it once.
-    wh.staged = wh.staged.checkpoint(eager=True)
-    written = write_tables(wh.tables(), target)
-    check_unique_keys(written)
+
+def build_star_warehouse(spark: SparkSession, staged: DataFrame, root: str, country_fixed: bool = False,
+                         jdbc_url: str | None = None) -> dict[str, DataFrame]:
+    """Build and check the five tables and make them the current warehouse under ``root``.
+
+    Five builders read the staged records.  Records not yet stored with one country label are
+    written once first, so that each builder reads only its own columns.
+    """
+    if not country_fixed:
+        staged = written_once(fix_country(staged), "staged")
+    written = publish_release(Warehouse(staged, country_fixed=True).tables(), root, "warehouse")
     if jdbc_url:
         write_tables_jdbc(written, jdbc_url)
-    return table_counts(written)
+    return written
 
 
 def dim_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,5 +234,6 @@ def fact_policy_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = new_run_dir(spark, "warehouse")
-    return build_star_warehouse(spark, staged_payments(spark, data_dir), target)
+    """Replace the warehouse of ``data_dir``; returns each table's row count."""
+    staged, fixed = read_staged(spark, data_dir)
+    return table_counts(build_star_warehouse(spark, staged, lasting_root(spark, data_dir, "warehouse"), fixed))
