@@ -58,16 +58,20 @@ def customer_attribute_changes(staged: DataFrame) -> DataFrame:
     )
 
 
-def customer_history_versions(staged: DataFrame, attributes: list[str] | None = None) -> DataFrame:
-    """Versioned customer records: a new version each day the attributes differ from the previous day."""
+def customer_history_versions(staged: DataFrame, attributes: list[str] | None = None, opened: DataFrame | None = None) -> DataFrame:
+    """Versioned customer records: a new version each day the attributes differ from the previous day.
+
+    ``opened`` holds the latest version of customers known from earlier days; theirs go on from it.
+    """
     attrs = attributes or HISTORY_ATTRIBUTES
-    states = daily_states(staged, attrs)
+    states = daily_states(staged, attrs).withColumn("version", F.lit(None).cast("int"))
+    if opened is not None:
+        states = states.unionByName(opened.select("customer_id", F.col("valid_from_day").alias("detected_day"), "version", *attrs))
     w = Window.partitionBy("customer_id").orderBy("detected_day")
     state = F.struct(*[F.col(a) for a in attrs])
-    flagged = states.withColumn(
-        "_new", F.when(F.lag(state).over(w).eqNullSafe(state), 0).otherwise(1)
-    ).withColumn("version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    opens = flagged.where(F.col("_new") == 1)
+    # A known version counts for itself and all before it.
+    steps = F.coalesce("version", F.when(F.lag(state).over(w).eqNullSafe(state), 0).otherwise(1))
+    opens = states.withColumn("_steps", steps).withColumn("version", F.sum("_steps").over(w).cast("int")).where("_steps > 0")
     wv = Window.partitionBy("customer_id").orderBy("version")
     return opens.select(
         "customer_id", "version",

@@ -206,10 +206,6 @@ def customer_attribute_changes_job(spark: SparkSession, data_dir: str) -> DataFr
     return history.customer_attribute_changes(staged_payments(spark, data_dir))
 
 
-def customer_history_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.customer_history_versions(staged_payments(spark, data_dir))
-
-
 def approx_customers_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_customers_by_region(staged_payments(spark, data_dir))
 
