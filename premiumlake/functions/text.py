@@ -50,9 +50,9 @@ def title_case(c: Column | str) -> Column:
         pieces,
         lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
     )
-    # Text whose letter runs all start after a space or at the start is what initcap handles;
-    # only a letter right after another non-letter needs the per-run rule.
-    simple = ~value.rlike(r"[^\p{L} ]\p{L}") & ~value.rlike(r"\p{L}[^\p{L} ]+\p{L}")
+    # ASCII text whose letter runs all start after a space or at the start is what initcap handles;
+    # a letter right after another non-letter, or one such as the German sharp s, needs the per-run rule.
+    simple = ~value.rlike(r"[^\x00-\x7F]|[^A-Za-z ][A-Za-z]|[A-Za-z][^A-Za-z ]+[A-Za-z]")
     return F.when(value.isNull(), F.lit(None).cast("string")).when(simple, F.initcap(value)).otherwise(
         F.array_join(fixed, "")
     )

@@ -7,23 +7,23 @@ clean-up runs as JVM expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from premiumlake.functions.dates import days_between, parse_date
-from premiumlake.functions.hashing import row_hash
+from premiumlake.functions.hashing import ROW_HASH_FIELDS, row_hash
 from premiumlake.functions.money import parse_amount
 from premiumlake.functions.text import normalize_gender, title_case, trim_and_nullify
 from premiumlake.operators.country import fix_country
 from premiumlake.operators.keys import number_by_order
 from premiumlake.operators.quality import flag_missing_keys
+from premiumlake.plans.warehouse import build_star_warehouse, table_counts
 from premiumlake.schema import (
     AMOUNT_COLUMNS, CANONICAL_ALIASES, CANONICAL_COLUMNS, DATE_COLUMNS, FIRST_NAME_HEADERS,
     FULL_NAME_HEADERS, LAST_NAME_HEADERS, MIDDLE_NAME_HEADERS, RAW_AMOUNT_HEADERS, RAW_DATE_HEADERS,
     RAW_GENDER_HEADERS, RAW_TITLE_CASE_HEADERS,
 )
 from premiumlake.sources.extracts import ParsedExtracts, parse_extracts, pick_first, position_widths
-from premiumlake.plans.warehouse import build_star_warehouse, table_counts
 from premiumlake.sources.store import lasting_root, publish
 from premiumlake.sources.tables import extract_lines, written_once
 
@@ -285,31 +285,33 @@ def canonical_records(cleaned: DataFrame) -> DataFrame:
     return numbered.select("arrival_seq", "detected_day", *CANONICAL_COLUMNS)
 
 
-def parse_for_cleaning(lines: DataFrame) -> ParsedExtracts:
+def parse_for_cleaning(lines: DataFrame, repeats: bool = True) -> ParsedExtracts:
     layout = canonical_layout()
     layout.update(name_layout())
     layout["dates"] = RAW_DATE_HEADERS
     # Key fields the file scorecard checks: the key's own header and its one raw alias.
     layout["score_customer_id"] = ["customer_id", "cust_id"]
     layout["score_policy_id"] = ["policy_id", "policyid"]
-    return parse_extracts(lines, layout)
+    return parse_extracts(lines, layout, repeats)
 
 
 def raw_to_canonical(lines: DataFrame, gender: bool = False, country_label: str = "United States") -> DataFrame:
     """Raw extract lines to country-fixed staged canonical records."""
-    cleaned = clean_extracts(parse_for_cleaning(lines), gender)
+    cleaned = clean_extracts(parse_for_cleaning(lines, repeats=False), gender)
     return fix_country(canonical_records(cleaned), label=country_label)
 
 
-def cleaning_summary(parsed: ParsedExtracts, cleaned: DataFrame) -> DataFrame:
-    """One row: rows in, rows out, duplicates dropped, parsed date and hashed columns."""
-    rows_in = parsed.readable.agg(F.count(F.lit(1)).alias("input_rows"))
-    rows_out = cleaned.agg(F.count(F.lit(1)).alias("cleaned_rows"))
-    from premiumlake.functions.hashing import ROW_HASH_FIELDS
+def publish_cleaned(parsed: ParsedExtracts, root: str) -> DataFrame:
+    """Publish the cleaned records under ``root`` and report on the run in one row.
 
-    return rows_in.crossJoin(rows_out).select(
-        "input_rows", "cleaned_rows",
-        (F.col("input_rows") - F.col("cleaned_rows")).alias("duplicates_dropped"),
+    The rows written are counted by the write itself; those read are in the table of files.
+    """
+    written = Observation()
+    publish({"cleaned": clean_extracts(parsed).observe(written, F.count(F.lit(1)).alias("rows"))}, root, "cleaned")
+    readable = parsed.files.where("not rejected and header is not null")
+    return readable.agg(F.coalesce(F.sum("data_lines"), F.lit(0)).alias("input_rows")).select(
+        "input_rows", F.lit(written.get["rows"]).cast("long").alias("cleaned_rows"),
+        (F.col("input_rows") - written.get["rows"]).alias("duplicates_dropped"),
         F.array(*[F.lit(c) for c in DATE_COLUMNS]).alias("parsed_date_columns"),
         F.array(*[F.lit(c) for c in ROW_HASH_FIELDS]).alias("hash_columns"),
     )
@@ -360,12 +362,12 @@ def conform_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_combined_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_extracts(_parsed(spark, data_dir))
+    return clean_extracts(parse_for_cleaning(extract_lines(spark, data_dir), repeats=False))
 
 
 def cleaning_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = _parsed(spark, data_dir)
-    return cleaning_summary(parsed, clean_extracts(parsed))
+    parsed = parse_for_cleaning(extract_lines(spark, data_dir), repeats=False)
+    return publish_cleaned(parsed, lasting_root(spark, data_dir, "cleaned"))
 
 
 def standardize_canonical_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,7 +375,7 @@ def standardize_canonical_records_job(spark: SparkSession, data_dir: str) -> Dat
 
     They are written beside a table of issues, one row per record and missing business key.
     """
-    canonical = canonical_records(clean_extracts(_parsed(spark, data_dir)))
+    canonical = canonical_records(clean_extracts(parse_for_cleaning(extract_lines(spark, data_dir), repeats=False)))
     records = publish({"records": canonical}, lasting_root(spark, data_dir, "standardized"), "records")["records"]
     publish({"issues": standardize_issues(records)}, lasting_root(spark, data_dir, "standardized-issues"), "issues")
     return records

@@ -60,7 +60,7 @@ def day_labels(lines: DataFrame) -> list[str]:
 def load_day_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every day label present and return the master table."""
     lines = extract_lines(spark, data_dir)
-    master = f"{new_run_dir(spark, 'master')}/raw_master"
+    master = new_run_dir(spark, "raw-master")
     load_days(lines, day_labels(lines), master)
     return read_master(spark, master)
 

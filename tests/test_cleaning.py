@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 
 from premiumlake.plans import cleaning
+from premiumlake.sources.store import read_published
 from tests.test_extracts import made_up_lines
 
 
@@ -55,3 +56,16 @@ def test_file_quality_scorecard(spark):
         "Insurance_details_US_South_day_07_2026_03_08_late.csv": (2, True, None, None, None, None),
         "no_day_here.csv": (0, False, 0, 0, 0, 0),
     }
+
+
+def test_summary_counts_what_was_written(spark, tmp_path):
+    """Of six readable made-up lines one is a repeat."""
+    parsed = cleaning.parse_for_cleaning(made_up_lines(spark), repeats=False)
+    row = cleaning.publish_cleaned(parsed, str(tmp_path)).first()
+    assert (row.input_rows, row.cleaned_rows, row.duplicates_dropped) == (6, 5, 1)
+    assert read_published(spark, str(tmp_path), ["cleaned"])["cleaned"].count() == 5
+
+
+def test_records_do_not_depend_on_when_repeats_go(spark):
+    early, late = (cleaning.clean_extracts(cleaning.parse_for_cleaning(made_up_lines(spark), repeats)) for repeats in (False, True))
+    assert early.exceptAll(late).isEmpty() and late.exceptAll(early).isEmpty()

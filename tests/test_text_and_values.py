@@ -121,3 +121,9 @@ def test_whole_months_late(spark):
     df = spark.createDataFrame(pairs, "due date, paid date")
     for r in df.select("due", "paid", whole_months_late("due", "paid").alias("m")).collect():
         assert r.m == py_months(r.due, r.paid), (r.due, r.paid)
+
+
+def test_title_case_of_letters_with_two_capitals(spark):
+    """Alone or after another mark, the sharp s becomes two capitals."""
+    rows = one_col(spark, ["ßb", "a-ßb", "éA ßB"]).select("v", title_case("v").alias("t")).collect()
+    assert {r.v: r.t for r in rows} == {"ßb": "SSb", "a-ßb": "A-SSb", "éA ßB": "Éa SSb"}
