@@ -108,11 +108,14 @@ def describe_files(raw: DataFrame, layouts: dict[str, list[str]]) -> DataFrame:
     return files.withColumns({f"pos_{name}": field_positions(F.col("norm"), names) for name, names in layouts.items()})
 
 
-def parse_extracts(extract_lines: DataFrame, layouts: dict[str, list[str]] | None = None, repeats: bool = True) -> ParsedExtracts:
+def parse_extracts(extract_lines: DataFrame, layouts: dict[str, list[str]] | None = None, repeats: bool = True,
+                   by_day: bool = False) -> ParsedExtracts:
     """Parse every file by its own header and decide which files are rejected.
 
     Without ``repeats``, of equal lines of a file only the first is parsed; the exchange that finds
     them also spreads the parsing over all tasks, however few row groups the lines are stored in.
+    With ``by_day``, lines are gathered by batch day before they are parsed, so that writing them
+    by day gives few files for a small day and even ones for a large day.
 
     ``layouts`` maps an output name to normalised header names; for each, the header's matching
     field positions are computed once per file (column ``pos_<name>``) and carried to its lines.
@@ -122,6 +125,8 @@ def parse_extracts(extract_lines: DataFrame, layouts: dict[str, list[str]] | Non
     data = raw.where(F.col("line_no") >= 2)
     if not repeats:
         data = data.groupBy("source_file", "line").agg(F.min("line_no").alias("line_no"))
+    if by_day:
+        data = path_lineage(data).hint("rebalance", F.col("detected_day")).select("source_file", "line_no", "line")
     data = data.withColumn("values", csv_values("line"))
     return ParsedExtracts(files, data.join(files.where("not rejected and header is not null"), "source_file"))
 
