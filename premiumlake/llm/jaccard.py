@@ -29,6 +29,8 @@ from premiumlake.sources.tables import read_table
 SHINGLE = 5
 PERCENT = 75
 COUNTERS = 1 << 16
+# Parities of a set's shingles in 512 classes, as eight numbers that a join can compare.
+PARITIES = [f"p{i}" for i in range(8)]
 
 
 class Sets:
@@ -65,10 +67,17 @@ class Sets:
         return np.packbits(np.bincount(own.astype(np.int64), minlength=classes) & 1, bitorder="little").tobytes()
 
 
+    def parities(self) -> np.ndarray:
+        """A row for each text with the parities of its shingle counts in 512 classes, packed into eight numbers."""
+        cell = self.owner * 512 + (self.values & np.uint64(511)).astype(np.int64)
+        odd = np.bincount(cell, minlength=512 * len(self.sizes)).reshape(-1, 512) & 1
+        return np.packbits(odd.astype(np.uint8), axis=1, bitorder="little").view("<i8")
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per text with its set's size, two checksums and sketch; then shingle counts."""
+    """A row per text with its set's size, two checksums, sketch and parities; then shingle counts."""
     counts = np.zeros(COUNTERS, dtype=np.int64)
-    names = ["doc_id", "n", "node", "check", "sketch", "counter", "count"]
+    names = ["doc_id", "n", "node", "check", "sketch", "counter", "count", *PARITIES]
     for batch in batches:
         ids = batch.column(0)
         for words in word_chunks(batch.column(1)):
@@ -78,12 +87,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 ids.slice(words.row, rows), pa.array(sets.sizes.astype(np.int64)), pa.array(sets.totals(sets.values)),
                 pa.array(sets.totals(mix(sets.values + np.uint64(1)))), pa.array([sets.sketch(i) for i in range(rows)], pa.binary()),
-                pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.int64())], names)
+                pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.int64()), *map(pa.array, np.ascontiguousarray(sets.parities().T))], names)
     used = np.flatnonzero(counts)
     for part in np.array_split(used, 8):
         yield pa.RecordBatch.from_arrays([
             *(pa.nulls(len(part), pa.int64()) for _ in range(4)), pa.nulls(len(part), pa.binary()),
-            pa.array(part.astype(np.int32)), pa.array(counts[part])], names)
+            pa.array(part.astype(np.int32)), pa.array(counts[part]), *(pa.nulls(len(part), pa.int64()) for _ in PARITIES)], names)
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], frequency: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
@@ -109,6 +118,13 @@ def _could_match(n1: Column, at1: Column, n2: Column, at2: Column, percent: int)
     return (100 * F.least(n1, n2) >= percent * F.greatest(n1, n2)) & (F.least(n1 - at1, n2 - at2) >= need)
 
 
+def _few_apart(one: str, two: str, percent: int) -> Column:
+    """Whether the parities differ in no more places than those of similar sets could."""
+    need = F.ceil(percent * (F.col(f"{one}.n") + F.col(f"{two}.n")) / F.lit(100 + percent))
+    apart = sum((F.bit_count(F.col(f"{one}.{p}").bitwiseXOR(F.col(f"{two}.{p}"))) for p in PARITIES), F.lit(0))
+    return apart <= F.col(f"{one}.n") + F.col(f"{two}.n") - 2 * need
+
+
 def _fold(bits: np.ndarray, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(bits.reshape(-1, size), axis=0)
 
@@ -155,13 +171,14 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     described = stored(texts.mapInArrow(
-        _describe, "doc_id long, n long, node long, check long, sketch binary, counter int, count long"), "described")
+        _describe, "doc_id long, n long, node long, check long, sketch binary, counter int, count long, "
+        + ", ".join(f"{p} long" for p in PARITIES)), "described")
     nodes = described.where("doc_id is not null and n > 0")
     frequency = np.zeros(COUNTERS, dtype=np.int64)
     for counter, count in described.where("counter is not null").groupBy("counter").agg(F.sum("count")).collect():
         frequency[counter] = count
-    one_each = stored(nodes.groupBy("node", "check", "n").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")),
-                      "nodes")
+    one_each = stored(nodes.groupBy("node", "check", "n").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"),
+                                                                 *[F.first(p).alias(p) for p in PARITIES]), "nodes")
 
     prefixes = texts.mapInArrow(lambda batches: _prefixes(batches, frequency, percent),
                                 "shingle long, node long, n int, at int")
@@ -197,9 +214,15 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     grouped = with_group(shared.withColumn("hub_node", F.col("hub.node")).drop("hub"), "node", "group")
     grouped = stored(with_group(grouped, "hub_node", "hub_group").drop("hub_node"), "grouped")
-    outside, every = grouped.where("group <> hub_group").alias("o"), grouped.alias("e")
+    # Documents that share a passage but little else are many and in different groups: the join itself
+    # compares their parities, so that it does not make a row of every two.
+    several = grouped.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
+    compared = stored(grouped.join(several.select("shingle"), "shingle", "left_semi").join(
+        one_each.select("node", *PARITIES), "node"), "compared")
+    outside, every = compared.where("group <> hub_group").alias("o"), compared.alias("e")
     rest = outside.join(every, (F.col("o.shingle") == F.col("e.shingle")) & (F.col("o.group") != F.col("e.group"))
-                        & _could_match(F.col("o.n"), F.col("o.at"), F.col("e.n"), F.col("e.at"), percent))
+                        & _could_match(F.col("o.n"), F.col("o.at"), F.col("e.n"), F.col("e.at"), percent)
+                        & _few_apart("o", "e", percent))
     rest = rest.select(F.least("o.node", "e.node").alias("a"), F.greatest("o.node", "e.node").alias("b")).distinct()
     links = links.union(linked(rest.join(tried, ["a", "b"], "left_anti"), "other"))
     groups = stored(connected_components(links, "a", "b"), "groups")
