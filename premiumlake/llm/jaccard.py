@@ -148,18 +148,13 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = Sets(words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(words.row, words.texts),
-                 pa.array([sets.values[a:b].tobytes() for a, b in zip(sets.first, sets.first[1:])], pa.binary())],
+                 pa.ListArray.from_arrays(pa.array(sets.first.astype(np.int32)), pa.array(sets.values.view(np.int64)))],
                 ["node", "shingles"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for one, two in zip(batch.column("x"), batch.column("y")):
-            one, two = (np.frombuffer(side.as_buffer(), np.uint64) for side in (one, two))
-            both = len(np.intersect1d(one, two, assume_unique=True))
-            keep.append(100 * both >= percent * (len(one) + len(two) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _similar(x: str, y: str, percent: int) -> Column:
+    """Whether the intersection of two sets is at least ``percent`` of their union."""
+    return (100 + percent) * F.size(F.array_intersect(x, y)) >= percent * (F.size(x) + F.size(y))
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -196,10 +191,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         needed = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(one_each, "node")
         needed = stored(needed.select("node", "doc_id"), f"{name}_nodes")
         likely = texts_in_slots(texts, slots_of(needed))
-        sets = stored(likely.join(needed, "doc_id").select("node", "text").mapInArrow(_shingles, "node long, shingles binary"),
+        sets = stored(likely.join(needed, "doc_id").select("node", "text").mapInArrow(_shingles, "node long, shingles array<long>"),
                       f"{name}_sets")
         return stored(near.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-                      .mapInArrow(lambda batches: _compare(batches, percent), "a long, b long"), f"{name}_links")
+                      .where(_similar("x", "y", percent)).select("a", "b"), f"{name}_links")
 
     to_hub = shared.where(F.col("node") != F.col("hub.node")).where(
         _could_match(F.col("n"), F.col("at"), F.col("hub.n"), F.col("hub.at"), percent))
