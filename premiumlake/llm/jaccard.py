@@ -191,7 +191,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         needed = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(one_each, "node")
         needed = stored(needed.select("node", "doc_id"), f"{name}_nodes")
         likely = texts_in_slots(texts, slots_of(needed))
-        sets = stored(likely.join(needed, "doc_id").select("node", "text").mapInArrow(_shingles, "node long, shingles array<long>"),
+        # Stored first, so that a task never has two Python workers at once.
+        likely = stored(likely.join(needed, "doc_id").select("node", "text"), f"{name}_texts")
+        sets = stored(likely.mapInArrow(_shingles, "node long, shingles array<long>"),
                       f"{name}_sets")
         return stored(near.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
                       .where(_similar("x", "y", percent)).select("a", "b"), f"{name}_links")
