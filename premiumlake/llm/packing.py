@@ -9,14 +9,16 @@ tree over remaining capacities.
 from __future__ import annotations
 
 import base64
+import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from premiumlake.sources.tables import read_table
 
@@ -42,6 +44,27 @@ def load_encoding(tokenizer_dir: str | None = None):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=CONTROL)
 
 
+def text_encoder(tokenizer_dir: str | None = None) -> Callable[[str], list[int]]:
+    """A function from a text to its token ids.
+
+    The fast encoder refuses texts with about a million white-space characters in a row.  Those
+    go through the slower one, which gives the same ids at any length.
+    """
+    fast = load_encoding(tokenizer_dir)
+
+    @functools.cache
+    def thorough() -> Tokenizer:
+        return Tokenizer.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return thorough().encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 class RoomTree:
     """Segment tree over remaining capacity: finds the tightest open window for a length."""
 
@@ -98,7 +121,7 @@ def best_fit_decreasing(lengths: list[int], window: int) -> list[tuple[int, int]
 
 def _pack_task(batches: Iterator[pa.RecordBatch], tokenizer_dir: str | None, window: int,
                end_id: int, block_tokens: int) -> Iterator[pa.RecordBatch]:
-    encoding, first = load_encoding(tokenizer_dir), TaskContext.get().partitionId() << 36
+    encode, first = text_encoder(tokenizer_dir), TaskContext.get().partitionId() << 36
     pieces: list[tuple[int, int, int, np.ndarray]] = []
     held = 0
 
@@ -118,7 +141,7 @@ def _pack_task(batches: Iterator[pa.RecordBatch], tokenizer_dir: str | None, win
 
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = np.array(encoding.encode(text.as_py() or "", allowed_special="all") + [end_id], dtype="<u4")
+            ids = np.array(encode(text.as_py() or "") + [end_id], dtype="<u4")
             for start in range(0, len(ids), window):
                 pieces.append((doc_id, start, len(ids), ids[start: start + window]))
             held += len(ids)

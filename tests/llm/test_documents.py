@@ -76,6 +76,16 @@ def test_packing_round_trip(docs, texts, none):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_packing_very_long_white_space(spark):
+    import os
+
+    text = "a" + " " * 2_000_000 + "b"
+    pieces = packing.pack_documents(spark.createDataFrame([(7, text)], "doc_id long, text string")).orderBy("start").collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = np.concatenate([np.frombuffer(p.token_ids, "<u4") for p in pieces])
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_best_fit_takes_the_tightest_window():
     placed = packing.best_fit_decreasing([60, 50, 40, 45, 5], 100)
     assert placed == [(0, 0), (1, 0), (0, 60), (1, 50), (1, 95)]
