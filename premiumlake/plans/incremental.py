@@ -1,8 +1,9 @@
 """Incremental loads: one batch day of extracts into the master raw table, and staged batches
 merged into the star warehouse with stable keys.
 
-Both write each unit of work to its own partition with overwrite, so rerunning a day or a
-batch replaces exactly its own output, and a run stopped midway is simply run again.
+A day's rows become current once they are complete; a merged batch overwrites its own partition.
+So rerunning a day or a batch replaces exactly its own output, and a run stopped midway is simply
+run again.
 """
 
 from __future__ import annotations
@@ -22,45 +23,61 @@ from premiumlake.plans.warehouse import (
 from premiumlake.schema import ADDRESS_PARTS
 from premiumlake.session import new_run_dir, path_exists
 from premiumlake.sources.extracts import ingest_long, parse_extracts, path_lineage
+from premiumlake.sources.store import (
+    current_release, current_releases, delivered_since, lasting_root, make_current, new_release,
+)
 from premiumlake.sources.tables import extract_lines, staged_payments
 
 
+LINES_BY_DAY = "source_file string, line_no int, line string, detected_day string"
 MASTER_SCHEMA = ("source_file string, line_no int, column_name string, value string, region string, "
-                 "detected_day string, batch_date string")
+                 "batch_date string, load string, detected_day string")
+
+
+def lines_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract lines stored by batch day, so that loading a day reads no other.
+
+    They are stored anew when lines were delivered since.
+    """
+    lines, root = extract_lines(spark, data_dir), lasting_root(spark, data_dir, "lines-by-day")
+    current = current_release(spark, root)
+    if current is None or delivered_since(lines, current[1]):
+        folder = new_release(root, "lines")
+        by_day = path_lineage(lines).select("source_file", F.col("line_no").cast("int"), "line", "detected_day")
+        by_day.hint("rebalance", F.col("detected_day")).write.partitionBy("detected_day").parquet(folder)
+        make_current(spark, "lines", folder)
+        current = current_release(spark, root)
+    return spark.read.schema(LINES_BY_DAY).parquet(current[0])
 
 
 def load_days(lines: DataFrame, days: list[str], master: str) -> None:
-    """Replace the master's partitions of ``days`` with the ingest of those days' files.
+    """Replace the master's rows of ``days`` with the ingest of those days' files.
 
-    Dynamic partition overwrite commits the listed days atomically and leaves other days alone.
-    Each of ``days`` also gets a row without a file, so a day that has no readable row any more
-    is overwritten too; ``read_master`` leaves those rows out.
+    The rows are written apart from earlier loads and become current once they are complete, for
+    all of ``days`` at once; other days are left alone.  A load that stops midway is run again.
     """
-    lineage = path_lineage(lines.select("source_file").distinct()).where(F.col("detected_day").isin(days))
-    day_lines = lines.join(lineage.select("source_file"), "source_file", "left_semi")
-    rows = ingest_long(parse_extracts(day_lines))
-    marks = lines.sparkSession.createDataFrame([(day,) for day in days], "detected_day string")
-    (
-        rows.unionByName(marks, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("detected_day").parquet(master)
-    )
+    by_day = lines if "detected_day" in lines.columns else path_lineage(lines)
+    rows = ingest_long(parse_extracts(by_day.where(F.col("detected_day").isin(days))))
+    load = new_release(master, "load")
+    rows.write.partitionBy("detected_day").parquet(f"{master}/rows/load={load.rpartition('/')[2]}")
+    make_current(lines.sparkSession, days, load)
 
 
 def read_master(spark: SparkSession, master: str) -> DataFrame:
-    """All ingested rows of the master table."""
-    return spark.read.schema(MASTER_SCHEMA).parquet(master).where(F.col("source_file").isNotNull()).select(*INGEST_COLUMNS)
+    """All ingested rows: for each day, those of its last load."""
+    own = [f"{load}/{day}" for day, load in current_releases(spark, master).items()]
+    rows = spark.read.schema(MASTER_SCHEMA).parquet(f"{master}/rows")
+    return rows.where(F.concat_ws("/", "load", "detected_day").isin(own)).select(*INGEST_COLUMNS)
 
 
 def day_labels(lines: DataFrame) -> list[str]:
-    """The distinct batch-day labels of the files (a few dozen values)."""
-    files = path_lineage(lines.select("source_file").distinct())
-    return sorted(r[0] for r in files.select("detected_day").distinct().collect())
+    """The distinct batch-day labels of lines stored by day (a few dozen values)."""
+    return sorted(r[0] for r in lines.select("detected_day").distinct().collect())
 
 
 def load_day_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every day label present and return the master table."""
-    lines = extract_lines(spark, data_dir)
-    master = new_run_dir(spark, "raw-master")
+    """Load every day label present into the lasting master table and return it."""
+    lines, master = lines_by_day(spark, data_dir), lasting_root(spark, data_dir, "raw-master")
     load_days(lines, day_labels(lines), master)
     return read_master(spark, master)
 

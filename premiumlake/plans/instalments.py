@@ -13,10 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premiumlake.operators.collections import unpaid_premiums_as_of
-from premiumlake.plans.releases import read_release
-from premiumlake.plans.staged import publish_rule_fees
-from premiumlake.sources.store import lasting_root
-from premiumlake.sources.tables import fee_rules, staged_payments
+from premiumlake.plans.fee_versions import assess_fees
+from premiumlake.sources.tables import staged_payments
 
 INSTALMENT = ["customer_id", "policy_id", "next_premium_dt"]
 AS_OF = "2026-03-31"
@@ -100,7 +98,5 @@ def premium_income_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def customer_late_fee_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the rule fees to a fact table release, then state them per customer from there."""
-    root = lasting_root(spark, data_dir, "fact-releases")
-    publish_rule_fees(staged_payments(spark, data_dir), fee_rules(spark, data_dir), root)
-    return customer_late_fee_statements(read_release(spark, root, tables=["fact_policy_payments"])["fact_policy_payments"])
+    """Store the rule fees beside the fact table, then state them per customer from there."""
+    return customer_late_fee_statements(assess_fees(spark, data_dir))

@@ -10,8 +10,7 @@ from premiumlake.functions.hashing import row_hash
 from premiumlake.functions.money import late_fee_estimate
 from premiumlake.functions.text import is_blank
 from premiumlake.operators import approx, collections, dedup, fees, history, quality
-from premiumlake.plans.releases import read_release
-from premiumlake.plans.warehouse import Warehouse, publish_fixed_country, publish_release
+from premiumlake.plans.warehouse import publish_fixed_country
 from premiumlake.session import new_run_dir
 from premiumlake.sources.store import lasting_root, make_current, new_release, publish
 from premiumlake.sources.tables import fee_rules, fee_worksheet, staged_payments
@@ -63,15 +62,6 @@ def late_fee_method_comparison_by_customer_region(staged: DataFrame, rules: Data
         F.sum("ruled").cast("decimal(28,2)").alias("fee_rules_total"))
 
 
-def publish_rule_fees(staged: DataFrame, rules: DataFrame, root: str) -> None:
-    """Publish a fact table that carries the rule-based fees under ``root``.
-
-    Readers keep the earlier release until this one is complete.
-    """
-    fact = Warehouse(fees.with_rule_fees(staged, rules)).fact(fees.RULE_FEE_COLUMNS)
-    publish_release({"fact_policy_payments": fact}, root, "with-rule-fees")
-
-
 def export_canonical_by_day(staged: DataFrame, root: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Write the staged records as CSV text, one output per batch day (NULL as 'unknown').
 
@@ -105,14 +95,6 @@ def monthly_late_fees_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees.monthly_late_fees(staged_payments(spark, data_dir))
 
 
-def assess_late_fees_by_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assess rule-based fees, publish them with the fact table and return them from there."""
-    root = lasting_root(spark, data_dir, "fact-releases")
-    publish_rule_fees(staged_payments(spark, data_dir), fee_rules(spark, data_dir), root)
-    fact = read_release(spark, root, tables=["fact_policy_payments"])["fact_policy_payments"]
-    return fact.select("arrival_seq", *fees.RULE_FEE_COLUMNS)
-
-
 def fee_rule_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees.fee_rule_usage(fees.assess_late_fees_by_rules(staged_payments(spark, data_dir), fee_rules(spark, data_dir)))
 
@@ -174,10 +156,6 @@ def drop_exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.drop_exact_duplicates(staged_payments(spark, data_dir))
 
 
-def drop_cross_day_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup.drop_cross_day_duplicates(staged_payments(spark, data_dir))
-
-
 def policy_attribute_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.policy_attribute_conflicts(staged_payments(spark, data_dir))
 

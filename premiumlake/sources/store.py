@@ -32,11 +32,24 @@ def new_release(root: str, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def make_current(spark: SparkSession, name: str, folder: str) -> None:
-    """From now on readers of ``name``, or of the latest release of any name, use ``folder``."""
+def make_current(spark: SparkSession, name: str | list[str], folder: str) -> None:
+    """From now on readers of ``name``, or of the latest release of any name, use ``folder``.
+
+    Several names are switched together.
+    """
     root, _, release = folder.rpartition("/")
-    row = spark.range(1).select(F.lit(name).alias("name"), F.lit(release).alias("release"), F.current_timestamp().alias("published_at"))
-    row.coalesce(1).write.mode("append").parquet(f"{root}/published")
+    names = F.explode(F.array(*map(F.lit, [name] if isinstance(name, str) else name)))
+    rows = spark.range(1).select(names.alias("name"), F.lit(release).alias("release"), F.current_timestamp().alias("published_at"))
+    rows.coalesce(1).write.mode("append").parquet(f"{root}/published")
+
+
+def current_releases(spark: SparkSession, root: str) -> dict[str, str]:
+    """For every name published under ``root``, the release published last."""
+    if not path_exists(spark, f"{root}/published"):
+        return {}
+    found = spark.read.schema(PUBLISHED).parquet(f"{root}/published")
+    last = found.groupBy("name").agg(F.max(F.struct("published_at", "release")).alias("last"))
+    return {row["name"]: row["release"] for row in last.select("name", "last.release").collect()}
 
 
 def current_release(spark: SparkSession, root: str, name: str | None = None) -> tuple[str, datetime] | None:
@@ -50,6 +63,31 @@ def current_release(spark: SparkSession, root: str, name: str | None = None) ->
     return None if last["release"] is None else (f"{root}/{last['release']}", last["published_at"])
 
 
+def delivered_since(table: DataFrame, moment: datetime) -> bool:
+    """Whether a file of the stored ``table`` is newer than ``moment``."""
+    return not table.where(F.col("_metadata.file_modification_time") > moment).isEmpty()
+
+
+def _bucketed_name(folder: str) -> str:
+    return f"bucketed_{hashlib.md5(folder.encode()).hexdigest()}"
+
+
+def write_bucketed(df: DataFrame, folder: str, key: str, buckets: int) -> None:
+    """Store ``df`` in one sorted file for each bucket of ``key``."""
+    df.repartition(buckets, key).write.option("path", folder).bucketBy(buckets, key).sortBy(key).saveAsTable(_bucketed_name(folder))
+
+
+def read_bucketed(spark: SparkSession, folder: str, key: str, buckets: int) -> DataFrame:
+    """The table that ``write_bucketed`` stored, in any session.
+
+    Tables with equally many buckets of a key are joined by it without a shuffle.
+    """
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in spark.read.parquet(folder).schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_bucketed_name(folder)} ({columns}) USING parquet "
+              f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{folder}'")
+    return spark.table(_bucketed_name(folder))
+
+
 def publish(tables: dict[str, DataFrame], root: str, name: str,
             check: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, DataFrame]:
     """Write ``tables`` as a release, ``check`` what was written, then make it current."""

@@ -8,9 +8,9 @@ import math
 
 import duckdb
 
-from premiumlake.plans import bundle, cleaning, ingest, reports, staged, warehouse
+from premiumlake.plans import bundle, cleaning, fee_versions, ingest, repeats, reports, staged, warehouse
 
-JOB_MODULES = [reports, warehouse, staged, ingest, bundle, cleaning]
+JOB_MODULES = [reports, warehouse, staged, fee_versions, repeats, ingest, bundle, cleaning]
 TABLES = ["staged_payments", "extract_lines", "fee_rules", "fee_worksheet"]
 
 
