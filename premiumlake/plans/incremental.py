@@ -21,7 +21,7 @@ from premiumlake.plans.warehouse import (
     with_address_id,
 )
 from premiumlake.schema import ADDRESS_PARTS
-from premiumlake.session import new_run_dir, path_exists
+from premiumlake.session import path_exists
 from premiumlake.sources.extracts import ingest_long, parse_extracts, path_lineage
 from premiumlake.sources.store import (
     current_release, current_releases, delivered_since, lasting_root, make_current, new_release,
@@ -153,11 +153,23 @@ def seq_ranges(staged: DataFrame, batches: int) -> list[tuple[int, int]]:
     return [(lo + i * step, lo + (i + 1) * step) for i in range(batches)]
 
 
-def incremental_warehouse_merge_job(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Merge the staged records in consecutive arrival_seq batches; return the table counts."""
-    staged = staged_payments(spark, data_dir)
-    target = new_run_dir(spark, "warehouse-merge")
+def merge_in_batches(staged: DataFrame, target: str, batches: int = 4) -> DataFrame:
+    """Merge the staged records in consecutive arrival_seq batches; return the table counts.
+
+    Each batch is noted once it is merged, so a run that was stopped goes on with the one it was at.
+    """
+    spark = staged.sparkSession
+    merged = current_releases(spark, target)
     for n, (lo, hi) in enumerate(seq_ranges(staged, batches)):
-        part = staged.where((F.col("arrival_seq") >= lo) & (F.col("arrival_seq") < hi))
-        merge_batch(spark, part, n, target)
+        if f"batch-{n}" not in merged:
+            merge_batch(spark, staged.where((F.col("arrival_seq") >= lo) & (F.col("arrival_seq") < hi)), n, target)
+            make_current(spark, f"batch-{n}", f"{target}/{n}")
     return table_counts(merged_tables(spark, target))
+
+
+def incremental_warehouse_merge_job(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Merge the records as last delivered into a lasting warehouse of their own."""
+    staged = staged_payments(spark, data_dir)
+    delivered = staged.select(F.max("_metadata.file_modification_time")).first()[0]
+    root = lasting_root(spark, data_dir, "warehouse-merge")
+    return merge_in_batches(staged, f"{root}/{delivered:%Y%m%d%H%M%S%f}-in-{batches}", batches)

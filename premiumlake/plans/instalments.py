@@ -11,9 +11,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from premiumlake.operators.collections import unpaid_premiums_as_of
 from premiumlake.plans.fee_versions import assess_fees
+from premiumlake.plans.reports import first_of, valid_policy_type
 from premiumlake.sources.tables import staged_payments
 
 INSTALMENT = ["customer_id", "policy_id", "next_premium_dt"]
@@ -85,6 +87,29 @@ def customer_late_fee_statements(fact: DataFrame) -> DataFrame:
         F.max("latest.late_days").alias("longest_delay_days"))
 
 
+def payment_delay_curve(staged: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Per policy type: the share of instalments still unpaid so many days after the due date.
+
+    Instalments that are open at ``as_of`` count as unpaid for as long as they have been due
+    (Kaplan-Meier estimate).  Days without a payment have no row.
+    """
+    today = F.to_date(F.lit(str(as_of)))
+    paid = F.coalesce(F.col("actual_premium_paid_dt") <= today, F.lit(False))
+    days = F.greatest(F.datediff(F.when(paid, F.col("actual_premium_paid_dt")).otherwise(today), "next_premium_dt"), F.lit(0))
+    due = instalment_ledger(staged).where(F.col("next_premium_dt") <= today)
+    counts = due.groupBy("policy_id", days.alias("days_after_due")).agg(
+        F.count(F.lit(1)).alias("due"), F.count_if(paid).alias("paid"))
+    types = staged.groupBy("policy_id").agg(first_of("policy_type")).where(valid_policy_type(F.col("policy_type")))
+    per_day = counts.join(types, "policy_id").groupBy("policy_type", "days_after_due").agg(
+        F.sum("due").alias("due"), F.sum("paid").alias("paid"))
+    # One row for each day of delay and type is left.
+    by_day = Window.partitionBy("policy_type").orderBy("days_after_due")
+    later, earlier = by_day.rowsBetween(0, Window.unboundedFollowing), by_day.rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = per_day.where("due > 0").withColumn("at_risk", F.sum("due").over(later))
+    return at_risk.withColumn("share_unpaid", F.product(1 - F.col("paid") / F.col("at_risk")).over(earlier)).where("paid > 0").select(
+        "policy_type", "days_after_due", "at_risk", "paid", "share_unpaid")
+
+
 def instalment_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return instalment_ledger(staged_payments(spark, data_dir))
 
@@ -100,3 +125,7 @@ def premium_income_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame
 def customer_late_fee_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rule fees beside the fact table, then state them per customer from there."""
     return customer_late_fee_statements(assess_fees(spark, data_dir))
+
+
+def payment_delay_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_delay_curve(staged_payments(spark, data_dir))
