@@ -198,15 +198,20 @@ def test_short_lines_with_a_changed_word_are_found(spark, change):
     assert min(found[size] for size in sizes) >= 38, found
 
 
-def test_lines_with_a_changed_word_are_mostly_found(spark):
-    rng, rows = random.Random(1), []
+def test_lines_with_several_changed_words_are_found(spark):
+    rng, rows, kinds = random.Random(1), [], [(10, 1), (20, 2), (30, 2), (30, 3), (40, 4), (60, 1), (60, 5)]
     vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(2000)]
-    for i in range(60):
-        words = rng.choices(vocabulary, k=60)
+    for i in range(60 * len(kinds)):
+        size, changes = kinds[i % len(kinds)]
+        words = rng.choices(vocabulary, k=size)
         rows.append((2 * i, " ".join(words)))
-        rows.append((2 * i + 1, " ".join([*words[:7], "changed", *words[8:]])))
+        for at in rng.sample(range(size), changes):
+            words[at] = rng.choice(vocabulary)
+        rows.append((2 * i + 1, " ".join(words)))
     gone = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert len(gone) >= 40 and all(r.doc_id == r.kept.doc_id + 1 and r.kept.doc_id % 2 == 0 for r in gone)
+    assert all(r.doc_id == r.kept.doc_id + 1 and r.kept.doc_id % 2 == 0 for r in gone)
+    found = Counter(kinds[r.kept.doc_id // 2 % len(kinds)] for r in gone)
+    assert min(found[kind] for kind in kinds) >= 54, found
 
 
 def test_copies_leave_the_pipeline_with_their_lines(spark):
