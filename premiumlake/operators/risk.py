@@ -11,7 +11,7 @@ on those of the later ones (area under the ROC curve), and scores unpaid instalm
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from premiumlake.functions.dates import days_between
-from premiumlake.session import work_root
+from premiumlake.session import new_run_dir
 
 CATEGORIES = ["policy_type", "policy_term", "region", "customer_segment"]
 INSTALMENT = ["customer_id", "policy_id", "next_premium_dt"]
@@ -64,13 +64,15 @@ def train_and_score(staged: DataFrame, holdout_from_day: int | None = None):
     Returns (scores, auc).  scores has one row per instalment: its first arrival_seq and batch
     day, risk_score, and paid_late (NULL while unpaid); auc is measured on the held-out days.
     """
-    work_root(staged.sparkSession)
+    stored_model = new_run_dir(staged.sparkSession, "risk-model")
     feats = instalment_features(staged).checkpoint(eager=True)
     if holdout_from_day is None:
         days = feats.agg(F.min("detected_day"), F.max("detected_day")).collect()[0]
         holdout_from_day = int(days[0] + (days[1] - days[0]) * 0.8)
     paid = feats.where(F.col("label").isNotNull())
-    model = risk_pipeline().fit(paid.where(F.col("detected_day") < holdout_from_day))
+    # A fitted model holds its training summary and so the session, which tasks cannot always be sent; a loaded one does not.
+    risk_pipeline().fit(paid.where(F.col("detected_day") < holdout_from_day)).write().save(stored_model)
+    model = PipelineModel.load(stored_model)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
         model.transform(paid.where(F.col("detected_day") >= holdout_from_day))
     )

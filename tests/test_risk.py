@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from premiumlake.operators.risk import train_and_score
 
 
@@ -25,6 +28,10 @@ def test_risk_model_learns_customer_habit(spark):
     df = spark.createDataFrame(rows, "arrival_seq long, detected_day int, customer_id string, policy_id string, "
                                      "policy_type string, policy_term string, region string, customer_segment string, "
                                      "premium_amt double, next_premium_dt date, actual_premium_paid_dt date")
+    # A session in which a query was observed cannot be sent to tasks any more.
+    observed = Observation()
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    assert observed.get["rows"] == len(rows)
     scores, auc = train_and_score(df, holdout_from_day=7)
     assert scores.count() == len(rows)
     assert auc > 0.75
