@@ -26,7 +26,7 @@ from premiumlake.sources.extracts import ingest_long, parse_extracts, path_linea
 from premiumlake.sources.store import (
     current_release, current_releases, delivered_since, lasting_root, make_current, new_release,
 )
-from premiumlake.sources.tables import extract_lines, staged_payments
+from premiumlake.sources.tables import extract_lines, staged_payments, write_by_day
 
 
 LINES_BY_DAY = "source_file string, line_no int, line string, detected_day string"
@@ -44,7 +44,7 @@ def lines_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     if current is None or delivered_since(lines, current[1]):
         folder = new_release(root, "lines")
         by_day = path_lineage(lines).select("source_file", F.col("line_no").cast("int"), "line", "detected_day")
-        by_day.hint("rebalance", F.col("detected_day")).write.partitionBy("detected_day").parquet(folder)
+        write_by_day(by_day.hint("rebalance", F.col("detected_day")), folder)
         make_current(spark, "lines", folder)
         current = current_release(spark, root)
     return spark.read.schema(LINES_BY_DAY).parquet(current[0])
@@ -59,7 +59,7 @@ def load_days(lines: DataFrame, days: list[str], master: str) -> None:
     by_day = lines if "detected_day" in lines.columns else path_lineage(lines)
     rows = ingest_long(parse_extracts(by_day.where(F.col("detected_day").isin(days))))
     load = new_release(master, "load")
-    rows.write.partitionBy("detected_day").parquet(f"{master}/rows/load={load.rpartition('/')[2]}")
+    write_by_day(rows, f"{master}/rows/load={load.rpartition('/')[2]}")
     make_current(lines.sparkSession, days, load)
 
 
