@@ -259,8 +259,12 @@ def drop_in_file_duplicates(cleaned: DataFrame) -> DataFrame:
 
 
 def clean_extracts(parsed: ParsedExtracts, gender: bool = False) -> DataFrame:
-    """Conformed, typed, derived and in-file deduplicated records with lineage."""
-    return drop_in_file_duplicates(add_derived(type_records(conform_records(parsed, gender))))
+    """Conformed, typed, in-file deduplicated and derived records with lineage.
+
+    Derived columns follow from the others, so they are computed for the records that stay.
+    """
+    cleaned = add_derived(drop_in_file_duplicates(type_records(conform_records(parsed, gender))))
+    return cleaned.select(*[c for c in cleaned.columns if c != "line_no"], "line_no")
 
 
 def assign_arrival_seq(cleaned: DataFrame) -> DataFrame:
