@@ -134,19 +134,20 @@ def print_groups(prints: DataFrame) -> DataFrame:
     Each key first links its fingerprints to the smallest of them.  Only keys that still hold
     more than one group are then searched for links between those, so a large family of near
     copies does not make a pair of every two members, and no link that changes a group is missed.
+    All tables here grow with the corpus, so none is broadcast through the driver.
     """
     keys = prints.select("print").mapInArrow(_keyed, "key long, print long")
     heads = keys.groupBy("key").agg(F.min("print").alias("head"), F.max("print").alias("last")).where("head <> last")
-    shared = stored(keys.join(heads.select("key", "head"), "key"), "shared_keys")
+    shared = stored(keys.join(heads.select("key", "head").hint("merge"), "key"), "shared_keys")
     to_head = stored(shared.where((F.col("print") != F.col("head")) & _near("print", "head")).select("print", "head").distinct(), "head_links")
     groups = stored(connected_components(to_head, "print", "head"), "head_groups")
 
-    grouped = stored(shared.join(groups, F.col("print") == F.col("node"), "left").select(
+    grouped = stored(shared.join(groups.hint("merge"), F.col("print") == F.col("node"), "left").select(
         "key", "print", F.coalesce("component", "print").alias("group")), "grouped")
     several = grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
-    open_keys = stored(grouped.join(several.select("key"), "key", "left_semi"), "open_keys")
+    open_keys = stored(grouped.join(several.select("key").hint("merge"), "key", "left_semi"), "open_keys")
     one, two = open_keys.toDF("key", "one", "group"), open_keys.toDF("key", "two", "other")
-    across = one.join(two, (one["key"] == two["key"]) & (F.col("group") < F.col("other")) & _near("one", "two"))
+    across = one.join(two.hint("merge"), (one["key"] == two["key"]) & (F.col("group") < F.col("other")) & _near("one", "two"))
     links = to_head.toDF("one", "two").union(across.select("one", "two").distinct())
     return connected_components(stored(links, "links"), "one", "two")
 
@@ -161,11 +162,11 @@ def fingerprinted(docs: DataFrame) -> DataFrame:
     """
     prints = stored(docs.select("doc_id", "text").mapInArrow(_fingerprints, "doc_id long, print long"), "fingerprints")
     single = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "single_fingerprints")
-    grouped = stored(single.join(print_groups(single), F.col("print") == F.col("node"), "left").select(
+    grouped = stored(single.join(print_groups(single).hint("merge"), F.col("print") == F.col("node"), "left").select(
         "print", "first", F.coalesce("component", "print").alias("group")), "fingerprint_groups")
     names = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
-    named = stored(grouped.join(names, "group").select("print", "component_id"), "named_groups")
-    return prints.join(named, "print").select("doc_id", "print", "component_id")
+    named = stored(grouped.join(names.hint("merge"), "group").select("print", "component_id"), "named_groups")
+    return prints.join(named.hint("merge"), "print").select("doc_id", "print", "component_id")
 
 
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:

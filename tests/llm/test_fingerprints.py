@@ -97,3 +97,15 @@ def test_empty_and_repeated_rows(spark):
     rows = [(5, "a b c"), (5, "a b c"), (None, "a b c"), (None, "d e f")]
     got = fingerprints.fingerprinted(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id")
     assert sorted(map(tuple, got.collect()), key=str) == [(5, 5), (5, 5), (None, 5), (None, None)]
+
+
+def test_no_table_is_broadcast_through_the_driver(spark):
+    # Two texts of a pair are made up to differ in a comma only, so that there are links to group.
+    rows = [(2 * i + k, " ".join(f"w{i}x{j}" for j in range(200)) + "," * k) for i in range(20) for k in (0, 1)]
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "1b")
+    try:
+        got = fingerprints.fingerprinted(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert len(got) == 40 and any(r.component_id != r.doc_id for r in got)
