@@ -232,6 +232,29 @@ def test_very_long_lines(spark):
     assert {(r.doc_id, r.kept.doc_id) for r in lines.repeated_lines(docs).collect()} == {(1, 0), (4, 3)}
 
 
+def test_edit_similarity_is_counted_in_letters_at_any_length(spark):
+    """Made-up lines, short and long, with a letter changed in every third word, and others with a third of the words replaced."""
+    def distance(x: str, y: str) -> int:
+        row = np.arange(len(y) + 1)
+        codes = np.array([ord(c) for c in y])
+        for i, c in enumerate(x, 1):
+            best = np.minimum(row[1:] + 1, row[:-1] + (codes != ord(c)))
+            row = np.minimum.accumulate(np.concatenate([[i], best]) - np.arange(len(y) + 1)) + np.arange(len(y) + 1)
+        return int(row[-1])
+
+    rng, rows = random.Random(3), []
+    vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(500)]
+    for size in (1, 2, 6, 12, 40, 300, 600):
+        words = rng.choices(vocabulary, k=size)
+        for change in (lambda w: "z" + w[1:], lambda w: rng.choice(vocabulary), lambda w: w + " z", lambda w: "q" * 4):
+            other = [change(w) if k % 3 == 1 else w for k, w in enumerate(words)]
+            rows += [(" ".join(words), " ".join(other)), (" ".join(words), " ".join(["new", *other[1:], "end"])), (" ".join(words), " ".join(words * 2))]
+    got = spark.createDataFrame(rows, "x string, y string").select("x", "y", lines._similar("x", "y").alias("similar")).collect()
+    want = [distance(r.x, r.y) <= int(max(len(r.x), len(r.y)) * (1 - lines.EDIT_SIMILARITY)) for r in got]
+    assert [r.similar for r in got] == want
+    assert {w for r, w in zip(got, want) if len(r.x) > 1024} == {True, False}
+
+
 def test_every_token_is_learned_from():
     import pyarrow as pa
 
