@@ -281,6 +281,18 @@ def test_base_scores(docs, texts, none):
     assert scoring.score_documents(none, held).count() == 0
 
 
+def test_scores_follow_the_order_of_words(spark):
+    # Made-up words: each has one successor, so only a model that reads the words before can predict them.
+    vocabulary = ["red", "house", "water", "seven", "light", "garden", "music", "paper", "river", "stone", "table", "window"]
+    chain = [" ".join(vocabulary[(start + k) % 12] for k in range(60)) for start in range(12)]
+    mixed = [" ".join(random.Random(i).sample(text.split(), 60)) for i, text in enumerate(chain)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(chain * 150 + mixed)], "doc_id long, text string")
+    got = scoring.score_documents(docs, (F.col("doc_id") >= 1788)).where("held_out").orderBy("doc_id").collect()
+    ordered, shuffled = got[:12], got[12:]
+    assert sum(r.score for r in ordered) > 0.8 * sum(r.base_score for r in ordered)
+    assert sum(r.score for r in ordered) > 0.8 * sum(r.score for r in shuffled)
+
+
 def test_perplexity_tells_shuffled_letters_from_trusted_text(spark, none):
     rng = random.Random(3)
     vocabulary = ["".join(rng.choices("aeioustrn", k=4)) for _ in range(60)]
