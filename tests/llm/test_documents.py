@@ -214,6 +214,26 @@ def test_lines_with_several_changed_words_are_found(spark):
     assert min(found[kind] for kind in kinds) >= 54, found
 
 
+def test_a_passage_in_many_lines_makes_no_pair_of_every_two(spark, monkeypatch):
+    rng = random.Random(11)
+    sentence = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(4, 8))) for _ in range(n))
+    passage = sentence(30)
+    own = [sentence(20) for _ in range(400)]
+    changed = [" ".join([*text.split()[:-1], "changed"]) for text in own[:40]]
+    tried, store = {}, lines.stored
+
+    def counted(df, name):
+        tried[name] = store(df, name)
+        return tried[name]
+
+    monkeypatch.setattr(lines, "stored", counted)
+    rows = [(i, f"{text} {passage}") for i, text in enumerate(own + changed)]
+    found = {(r["doc_id"], r["kept"]["doc_id"]) for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(400 + i, i) for i in range(40)}
+    every_two = len(rows) * (len(rows) - 1) // 2
+    assert tried["other_pairs"].count() < every_two // 4
+
+
 def test_copies_leave_the_pipeline_with_their_lines(spark):
     import corpus_pipeline
 
